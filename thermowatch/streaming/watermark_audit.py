@@ -1,0 +1,132 @@
+"""What a live window job emits and drops, worked out from arrival times.
+
+A live sliding-window job consumes messages in micro-batches, one per trigger
+interval of arrival time.  After each batch the watermark is the largest event
+time seen so far minus the allowed delay.  Following Spark's streaming rules,
+a reading that arrives in batch ``k`` is dropped from any window that already
+ended at or before the watermark computed after batch ``k - 2`` (the watermark
+in force for late rows while batch ``k`` runs), and a window is emitted once,
+when its end is at or before the latest watermark.
+
+This module computes that outcome as a batch job over the landed topic, for
+three uses: auditing how much data a watermark setting discards, replaying
+history with exactly the live job's output, and checking a live job against
+it.  Batches are the non-empty trigger slots of arrival time, epoch-aligned.
+
+Plan: readings are reduced to partial sums per (arrival slot, pane) with a
+map-side combine; the per-slot watermark table has one row per non-empty
+slot, so it grows with the time span covered, not with data volume, and is
+broadcast after a size check.  Windows are assembled from the pane sums.
+"""
+
+from __future__ import annotations
+
+import logging
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from thermowatch.operators.windows import _seconds, mean_of, merge_sums, pane_index, partial_sums
+
+log = logging.getLogger(__name__)
+
+MAX_BROADCAST_SLOTS = 5_000_000
+
+
+def _slot(ts: Column, trigger_s: int) -> Column:
+    return pane_index(ts, trigger_s)
+
+
+def slot_watermarks(readings: DataFrame, trigger_s: int = 30, delay_s: int = 10) -> DataFrame:
+    """One row per non-empty arrival slot: its order and the watermarks.
+
+    ``watermark`` is the watermark after the slot; ``late_cutoff`` the one in
+    force for late rows of the slot (two slots back), null for the first two.
+    The running maximum is a window over the slot table, which holds one row
+    per trigger interval that saw any message.
+    """
+    per_slot = (readings.groupBy(_slot(F.col("arrival"), trigger_s).alias("slot"))
+                .agg(F.max("event_time").alias("slot_max")))
+    order = Window.orderBy("slot")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = (per_slot
+             .withColumn("max_event_time", F.max("slot_max").over(running))
+             .withColumn("watermark", F.col("max_event_time") - F.expr(f"INTERVAL {delay_s} SECONDS"))
+             .withColumn("late_cutoff", F.lag("watermark", 2).over(order)))
+    return marks.select("slot", "watermark", "late_cutoff")
+
+
+def _broadcast_slots(slots: DataFrame) -> DataFrame:
+    n = slots.limit(MAX_BROADCAST_SLOTS + 1).count()
+    if n <= MAX_BROADCAST_SLOTS:
+        return F.broadcast(slots)
+    log.warning("more than %d arrival slots; joining the slot table by shuffle", MAX_BROADCAST_SLOTS)
+    return slots
+
+
+def replayed_windows(readings: DataFrame, length="60 seconds", slide="30 seconds",
+                     trigger="30 seconds", delay="10 seconds") -> DataFrame:
+    """Windows a live append-mode job emits, with the averages of kept readings.
+
+    ``readings`` are decoded readings of one topic with ``arrival``; rows with a
+    null event time take part in batching but in no window.
+    """
+    length_s, slide_s, trigger_s, delay_s = map(_seconds, (length, slide, trigger, delay))
+    if length_s % slide_s:
+        raise ValueError("window length must be a multiple of the slide")
+    span = length_s // slide_s
+    slots = slot_watermarks(readings, trigger_s, delay_s)
+    final_wm = slots.agg(F.max("watermark").alias("final_wm"))
+    panes = (readings.where(F.col("event_time").isNotNull())
+             .select(_slot(F.col("arrival"), trigger_s).alias("slot"), "temperature", "humidity",
+                     pane_index(F.col("event_time"), slide_s).alias("pane"))
+             .groupBy("slot", "pane").agg(*partial_sums()))
+    joined = panes.join(_broadcast_slots(slots.select("slot", "late_cutoff")), on="slot", how="inner")
+    wins = joined.withColumn("wpane", F.explode(F.sequence(F.col("pane") - (span - 1), F.col("pane"))))
+    end_us = F.col("wpane") * F.lit(slide_s * 1_000_000) + F.lit(length_s * 1_000_000)
+    kept = wins.where(F.col("late_cutoff").isNull() | (end_us > F.unix_micros(F.col("late_cutoff"))))
+    merged = kept.groupBy("wpane").agg(*merge_sums())
+    start = F.timestamp_micros(F.col("wpane") * F.lit(slide_s * 1_000_000))
+    end = F.timestamp_micros(F.col("wpane") * F.lit(slide_s * 1_000_000) + F.lit(length_s * 1_000_000))
+    out = (merged.join(F.broadcast(final_wm), on=F.lit(True), how="inner")
+           .where(end <= F.col("final_wm"))
+           .select(start.alias("window_start"), end.alias("window_end"),
+                   mean_of("t").alias("t_avg"), mean_of("h").alias("h_avg")))
+    return out
+
+
+def dropped_readings(readings: DataFrame, length="60 seconds", slide="30 seconds",
+                     trigger="30 seconds", delay="10 seconds") -> DataFrame:
+    """Readings a live job leaves out of at least one of their windows.
+
+    ``windows_dropped`` counts the windows that lost the reading;
+    ``lateness_ms`` is how far the cutting watermark had passed its event time.
+    """
+    length_s, slide_s, trigger_s, delay_s = map(_seconds, (length, slide, trigger, delay))
+    if length_s % slide_s:
+        raise ValueError("window length must be a multiple of the slide")
+    span = length_s // slide_s
+    slots = slot_watermarks(readings, trigger_s, delay_s).select("slot", "late_cutoff")
+    timed = (readings.where(F.col("event_time").isNotNull())
+             .withColumn("slot", _slot(F.col("arrival"), trigger_s)))
+    joined = timed.join(_broadcast_slots(slots), on="slot", how="inner").where(F.col("late_cutoff").isNotNull())
+    pane = pane_index(F.col("event_time"), slide_s)
+    cutoff_us = F.unix_micros(F.col("late_cutoff"))
+    dropped = F.lit(0)
+    for j in range(span):
+        end_us = (pane - j) * F.lit(slide_s * 1_000_000) + F.lit(length_s * 1_000_000)
+        dropped = dropped + F.when(end_us <= cutoff_us, 1).otherwise(0)
+    flagged = joined.withColumn("windows_dropped", dropped.cast("int"))
+    return (flagged.where(F.col("windows_dropped") > 0)
+            .select("partition", "offset", "arrival", "event_time", "windows_dropped",
+                    ((cutoff_us - F.unix_micros(F.col("event_time"))) / 1000).cast("long").alias("lateness_ms")))
+
+
+def dropped_per_batch(readings: DataFrame, **kw) -> DataFrame:
+    """Number of readings dropped in each micro-batch (slot), for monitoring."""
+    trigger_s = _seconds(kw.get("trigger", "30 seconds"))
+    d = dropped_readings(readings, **kw)
+    return (d.groupBy(pane_index(F.col("arrival"), trigger_s).alias("slot"))
+            .agg(F.count(F.lit(1)).alias("rows_dropped"))
+            .select(F.timestamp_micros(F.col("slot") * F.lit(trigger_s * 1_000_000)).alias("batch_start"),
+                    "rows_dropped"))
