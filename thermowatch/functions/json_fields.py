@@ -58,36 +58,56 @@ def _wrapped_parse(value: Column, names: list[str]) -> Column:
     return F.from_json(text, schema, _PARSE_OPTIONS)
 
 
-def _typed(v: Column, t: Column, kind) -> tuple[Column, Column]:
-    """Return (typed value, wrong-type flag) for a VARIANT field ``v`` of type ``t``."""
-    present = v.isNotNull() & (t != F.lit("VOID"))
+def _extract(v: Column, t: Column, kind) -> tuple[Column, Column]:
+    """(raw typed value, type-ok flag) of a VARIANT field ``v`` whose type text is ``t``."""
     if kind == INT:
         ok = t == F.lit("BIGINT")
-        val = F.when(ok, F.try_variant_get(v, "$", "int"))
-        bad = present & val.isNull()
-    elif kind == NUMBER:
+        return F.when(ok, F.try_variant_get(v, "$", "int")), ok
+    if kind == NUMBER:
         ok = t.isin("BIGINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
-        raw = F.when(ok, F.try_variant_get(v, "$", "double"))
-        # NaN and +/-Infinity carry no reading: null, but not corrupt.
-        val = F.when(~F.isnan(raw) & (F.abs(raw) != F.lit(float("inf"))), raw)
-        bad = present & ~ok
-    elif kind == STRING:
+        return F.when(ok, F.try_variant_get(v, "$", "double")), ok
+    if kind == STRING:
         ok = t == F.lit("STRING")
-        val = F.when(ok, F.variant_get(v, "$", "string"))
-        bad = present & ~ok
-    elif isinstance(kind, ObjectOf):
+        return F.when(ok, F.variant_get(v, "$", "string")), ok
+    if isinstance(kind, ObjectOf):
         ok = t.startswith("OBJECT")
         parts = []
-        bad = present & ~ok
         for member in kind.members:
-            mv = F.when(ok, F.try_variant_get(v, f"$.{member}", "variant"))
-            mval, mbad = _typed(mv, F.schema_of_variant(mv), STRING)
-            parts.append(mval.alias(member))
-            bad = bad | (ok & mbad)
-        val = F.when(ok, F.struct(*parts))
-    else:
-        raise ValueError(f"unknown field kind {kind!r}")
-    return val, F.coalesce(bad, F.lit(False))
+            mv = F.try_variant_get(v, f"$.{member}", "variant")
+            mt = F.schema_of_variant(mv)
+            parts.append(F.when(mt == F.lit("STRING"), F.variant_get(mv, "$", "string")).alias(member))
+            parts.append((mv.isNotNull() & (mt != F.lit("VOID")) & (mt != F.lit("STRING"))).alias(f"{member}__bad"))
+        return F.when(ok, F.struct(*parts)), ok
+    raise ValueError(f"unknown field kind {kind!r}")
+
+
+def _finish(raw: Column, present: Column, ok: Column, kind) -> tuple[Column, Column]:
+    """(final value, wrong-type flag) from the extracted raw value."""
+    if kind == INT:
+        return raw, present & raw.isNull()
+    if kind == NUMBER:
+        # NaN and +/-Infinity carry no reading: null, but not corrupt.
+        finite = ~F.isnan(raw) & (F.abs(raw) != F.lit(float("inf")))
+        return F.when(finite, raw), present & ~ok
+    if kind == STRING:
+        return raw, present & ~ok
+    members = [raw.getField(m).alias(m) for m in kind.members]
+    member_bad = F.lit(False)
+    for m in kind.members:
+        member_bad = member_bad | F.coalesce(raw.getField(f"{m}__bad"), F.lit(False))
+    return F.when(raw.isNotNull(), F.struct(*members)), (present & ~ok) | (ok & member_bad)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Keep later filters from being evaluated by re-running the decode.
+
+    Catalyst pushes a filter on a decoded column (say ``event_time IS NOT
+    NULL``) below the projections that compute it by substituting their
+    expressions, which would re-parse the payload once per reference.  A
+    one-element ``inline`` is a generator, which filters on its output cannot
+    cross, so the parse below it stays computed once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
 def with_json_shapes(df: DataFrame, value: str, shapes: dict[str, dict[str, object]]) -> DataFrame:
@@ -97,31 +117,54 @@ def with_json_shapes(df: DataFrame, value: str, shapes: dict[str, dict[str, obje
     shape then checks only its own keys, so a key that belongs to another shape
     is ignored like any unknown key.  For each shape ``tag`` the result gains
     ``{tag}_{name}`` typed columns and a ``{tag}_corrupt`` flag.
+
+    The work is staged in separate projections (parse, object test, token
+    types, extraction, clean-up) so that every expensive expression runs once
+    per row.
     """
     names: list[str] = []
+    kinds: dict[str, object] = {}
     for fields in shapes.values():
-        names += [n for n in fields if n not in names]
+        for n, k in fields.items():
+            if n not in names:
+                names.append(n)
+                kinds[n] = k
+            elif kinds[n] != k:
+                raise ValueError(f"field {n!r} has two kinds")
     raw = F.col(value)
-    arr = _wrapped_parse(raw, names).getField("r")
+    s0 = df.withColumn("__arr", _wrapped_parse(raw, names).getField("r"))
+    arr = F.col("__arr")
     one_object = (F.size(arr) == 1) & arr.getItem(0).isNotNull()
-    step1 = df.withColumns({
+    s1 = s0.withColumns({
         "__obj": F.when(one_object, arr.getItem(0)),
         "__not_object": raw.isNotNull() & (~F.coalesce(one_object, F.lit(False))
                                            | ~F.is_valid_utf8(payload_text(raw))),
-    })
-    step2 = step1.withColumns({f"__t_{n}": F.schema_of_variant(F.col("__obj").getField(n))
-                               for n in names})
+    }).drop("__arr")
+    obj = F.col("__obj")
+    s2 = s1.withColumns({f"__t_{n}": F.schema_of_variant(obj.getField(n)) for n in names})
+    extracted = {}
+    for n in names:
+        t = F.col(f"__t_{n}")
+        val, ok = _extract(obj.getField(n), t, kinds[n])
+        extracted[f"__v_{n}"] = val
+        extracted[f"__ok_{n}"] = ok
+        extracted[f"__p_{n}"] = obj.getField(n).isNotNull() & (t != F.lit("VOID"))
+    s3 = s2.withColumns(extracted)
+    final, bad = {}, {}
+    for n in names:
+        val, wrong = _finish(F.col(f"__v_{n}"), F.col(f"__p_{n}"), F.col(f"__ok_{n}"), kinds[n])
+        final[n] = F.when(~F.col("__not_object"), val)
+        bad[n] = F.coalesce(wrong, F.lit(False))
     typed = {}
     for tag, fields in shapes.items():
         wrong = F.lit(False)
-        for name, kind in fields.items():
-            val, bad = _typed(F.col("__obj").getField(name), F.col(f"__t_{name}"), kind)
-            typed[f"{tag}_{name}"] = F.when(~F.col("__not_object"), val)
-            wrong = wrong | bad
+        for n in fields:
+            typed[f"{tag}_{n}"] = final[n]
+            wrong = wrong | bad[n]
         typed[f"{tag}_corrupt"] = (F.when(raw.isNull(), F.lit(False))
                                    .otherwise(F.col("__not_object") | wrong))
-    helpers = ["__obj", "__not_object"] + [f"__t_{n}" for n in names]
-    return step2.withColumns(typed).drop(*helpers)
+    helpers = ["__obj", "__not_object"] + [f"__{k}_{n}" for n in names for k in ("t", "v", "ok", "p")]
+    return fence(s3.withColumns(typed).drop(*helpers))
 
 
 def with_json_fields(df: DataFrame, value: str, fields: dict[str, object],

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermowatch.functions.formats import parse_event_time
-from thermowatch.functions.json_fields import INT, NUMBER, STRING, ObjectOf, display_text, with_json_fields
+from thermowatch.functions.json_fields import INT, NUMBER, STRING, ObjectOf, display_text, fence, with_json_fields
 from thermowatch.sources.messages import feed_topics, on_topics, readings_topic
 
 READING_FIELDS = {"sensor_id": INT, "ts": STRING, "temperature": NUMBER, "humidity": NUMBER}
@@ -40,7 +40,7 @@ def decode_reading_payloads(messages: DataFrame, keep_value: bool = False,
         parse_event_time(F.col("p_ts")).alias("event_time"), F.col("corrupt")]
     if keep_value:
         cols.append(F.col("value"))
-    return d.select(*cols)
+    return fence(d.select(*cols))
 
 
 def decode_readings(messages: DataFrame, prefix: str = "campus", keep_value: bool = False) -> DataFrame:

@@ -19,14 +19,28 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split input over the cluster's cores.
+
+    Decoding JSON is CPU-bound.  A large landed table arrives in many file
+    splits and is left alone (no shuffle); a table that yields fewer splits
+    than the cluster has cores (a few large row groups) is dealt round-robin
+    to all cores first, which costs a shuffle of a small input only.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def sensor_messages(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return read_message_table(spark, table_path(folder, SENSOR_MESSAGES))
+    return spread(read_message_table(spark, table_path(folder, SENSOR_MESSAGES)))
 
 
 def alert_messages(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return read_message_table(spark, table_path(folder, ALERT_MESSAGES))
+    return spread(read_message_table(spark, table_path(folder, ALERT_MESSAGES)))
 
 
 def rule_sheet(spark: SparkSession, folder: str, missing_ok: bool = False) -> DataFrame:
