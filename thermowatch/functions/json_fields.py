@@ -98,16 +98,20 @@ def _finish(raw: Column, present: Column, ok: Column, kind) -> tuple[Column, Col
     return F.when(raw.isNotNull(), F.struct(*members)), (present & ~ok) | (ok & member_bad)
 
 
-def fence(df: DataFrame) -> DataFrame:
+def fence(df: DataFrame, columns: list[str]) -> DataFrame:
     """Keep later filters from being evaluated by re-running the decode.
 
     Catalyst pushes a filter on a decoded column (say ``event_time IS NOT
     NULL``) below the projections that compute it by substituting their
-    expressions, which would re-parse the payload once per reference.  A
-    one-element ``inline`` is a generator, which filters on its output cannot
-    cross, so the parse below it stays computed once per row.
+    expressions, which would re-parse the payload once per reference.  The
+    decoded ``columns`` are therefore emitted through a one-element ``inline``,
+    a generator that such filters cannot cross, so the parse below it runs once
+    per row.  Other columns pass beside the generator, so unused ones are still
+    pruned from the scan.
     """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    others = [c for c in df.columns if c not in columns]
+    fenced = df.select(*others, F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
+    return fenced.select(*df.columns)
 
 
 def with_json_shapes(df: DataFrame, value: str, shapes: dict[str, dict[str, object]]) -> DataFrame:
@@ -164,7 +168,7 @@ def with_json_shapes(df: DataFrame, value: str, shapes: dict[str, dict[str, obje
         typed[f"{tag}_corrupt"] = (F.when(raw.isNull(), F.lit(False))
                                    .otherwise(F.col("__not_object") | wrong))
     helpers = ["__obj", "__not_object"] + [f"__{k}_{n}" for n in names for k in ("t", "v", "ok", "p")]
-    return fence(s3.withColumns(typed).drop(*helpers))
+    return fence(s3.withColumns(typed).drop(*helpers), list(typed))
 
 
 def with_json_fields(df: DataFrame, value: str, fields: dict[str, object],

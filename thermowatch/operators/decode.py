@@ -40,7 +40,7 @@ def decode_reading_payloads(messages: DataFrame, keep_value: bool = False,
         parse_event_time(F.col("p_ts")).alias("event_time"), F.col("corrupt")]
     if keep_value:
         cols.append(F.col("value"))
-    return fence(d.select(*cols))
+    return fence(d.select(*cols), ["sensor_id", "ts", "temperature", "humidity", "event_time", "corrupt"])
 
 
 def decode_readings(messages: DataFrame, prefix: str = "campus", keep_value: bool = False) -> DataFrame:

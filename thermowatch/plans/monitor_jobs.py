@@ -150,3 +150,8 @@ def run_alert_archive(spark: SparkSession, folder: str, archive_path: str, prefi
     """
     overwrite_partitions(archive_rows(spark, folder, prefix), archive_path, ("topic",))
     return spark.read.parquet(archive_path).select("topic", "partition", "offset", "arrival", "payload")
+
+
+def quarantined_readings(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
+    """Corrupt readings messages with their raw text, for inspection and replay."""
+    return quarantine(decode_readings(sensor_messages(spark, folder), prefix, keep_value=True))

@@ -31,7 +31,7 @@ from thermowatch.session import checkpoint_root, ensure_utc
 from thermowatch.sources.messages import read_message_stream
 from thermowatch.sources.sinks import TableSink, write_messages
 from thermowatch.streaming import jobs as S
-from thermowatch.streaming.watermark_audit import dropped_readings, replayed_windows
+from thermowatch.streaming.watermark_audit import dropped_per_batch, dropped_readings, replayed_windows
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -86,11 +86,13 @@ def stream_fanout(spark: SparkSession, folder: str, prefix: str = "campus") -> D
 
     The topic output is a message table (``topic``, JSON ``value``) that keeps
     the alert columns beside each message, so both outputs can be compared.
+    The alerts are computed once: the topic output is encoded from the written
+    log rather than by re-running the window job.
     """
     alerts = stream_window_alerts(spark, folder, prefix)
     base = run_folder(spark, "fanout")
     alerts.write.mode("errorifexists").parquet(f"{base}/log")
-    messages = alerts.select(F.lit(f"{prefix}_alerts").alias("topic"), window_alert_payload().alias("value"),
+    messages = spark.read.parquet(f"{base}/log").select(F.lit(f"{prefix}_alerts").alias("topic"), window_alert_payload().alias("value"),
                              *A.WINDOW_ALERT_COLUMNS)
     messages.write.mode("errorifexists").partitionBy("topic").parquet(f"{base}/topic")
     log = spark.read.parquet(f"{base}/log").select(F.lit("log").alias("output"), *A.WINDOW_ALERT_COLUMNS)
@@ -175,3 +177,8 @@ def alert_archive(spark: SparkSession, folder: str, prefix: str = "campus") -> D
 
 def readings_of(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
     return decode_readings(sensor_messages(spark, folder), prefix)
+
+
+def late_rows_per_batch(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
+    """Readings the watermark drops in each 30-second micro-batch of a live job."""
+    return dropped_per_batch(site_readings(spark, folder, prefix))
