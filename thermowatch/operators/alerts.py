@@ -41,7 +41,13 @@ WINDOW_METRICS = {
 
 
 def sized_broadcast(rules: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> DataFrame:
-    """Broadcast ``rules`` only when its row count is within ``max_rows``."""
+    """Broadcast ``rules`` only when its row count is within ``max_rows``.
+
+    A table derived from one already marked for broadcast by a caller that
+    checked its size is broadcast without counting again.
+    """
+    if _is_broadcast(rules):
+        return F.broadcast(rules)
     n = rules.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(rules)
@@ -49,6 +55,10 @@ def sized_broadcast(rules: DataFrame, max_rows: int = MAX_BROADCAST_RULES) -> Da
     return rules
 
 
+def _is_broadcast(df: DataFrame) -> bool:
+    return "ResolvedHint (strategy=broadcast)" in df._jdf.queryExecution().analyzed().toString()
+
+
 def used(bound: Column) -> Column:
     """A bound is used when it is neither null nor the unused marker."""
     return bound.isNotNull() & (bound != F.lit(UNUSED))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,12 @@ from thermowatch.operators.encode import (encode_reading_alerts, encode_window_a
 from thermowatch.operators.windows import sliding_averages
 from thermowatch.plans.tables import rule_sheet, sensor_messages
 from thermowatch.sources.messages import READINGS_SUFFIX, on_topics, site_prefix
-from thermowatch.sources.rules import SHEET_SCHEMA, report_rejected, rules_fallback, rules_scan, rules_scan_lenient
+from thermowatch.sources.rules import (SHEET_SCHEMA, fallback_rule, lenient_counts, report_rejected, rules_scan,
+                                       rules_scan_lenient)
 from thermowatch.sources.sinks import TableSink, write_messages
 
+log = logging.getLogger(__name__)
+
 
 # --- building blocks --------------------------------------------------------
 
@@ -28,13 +33,23 @@ def window_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_rules(spark: SparkSession, folder: str | None, temp_threshold: float = 40.0,
                   hum_low: float = 20.0, hum_high: float = 80.0) -> DataFrame:
-    """Lenient rules with the manual fallback; skipped sheet rows are reported."""
+    """Lenient rules with the manual fallback; skipped sheet rows are reported.
+
+    One small job counts accepted and skipped rows, which decides the
+    fallback and the broadcast of the rules; skipped rows are then logged.
+    """
     if folder is None:
         sheet = spark.createDataFrame([], SHEET_SCHEMA)
     else:
         sheet = rule_sheet(spark, folder, missing_ok=True)
-    report_rejected(sheet)
-    return rules_fallback(rules_scan_lenient(sheet), temp_threshold, hum_low, hum_high)
+    accepted, skipped = lenient_counts(sheet)
+    if skipped:
+        report_rejected(sheet)
+    if not accepted:
+        log.warning("no alert rule loaded; using the manual threshold rule")
+        return F.broadcast(fallback_rule(spark, temp_threshold, hum_low, hum_high))
+    rules = rules_scan_lenient(sheet)
+    return F.broadcast(rules) if accepted <= A.MAX_BROADCAST_RULES else rules
 
 
 # --- window path ------------------------------------------------------------

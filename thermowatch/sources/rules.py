@@ -119,6 +119,13 @@ def rejected_rules(sheet: DataFrame) -> DataFrame:
     return _lenient_parse(sheet).where(F.col("__bad")).select(*SHEET_COLUMNS)
 
 
+def lenient_counts(sheet: DataFrame) -> tuple[int, int]:
+    """(rows the lenient loader accepts, rows it skips), in one small job."""
+    row = _lenient_parse(sheet).agg(F.count_if(~F.col("__bad")).alias("ok"),
+                                    F.count_if(F.col("__bad")).alias("bad")).collect()[0]
+    return int(row["ok"]), int(row["bad"])
+
+
 def fallback_rule(spark: SparkSession, temp_threshold: float = 40.0, hum_low: float = 20.0,
                   hum_high: float = 80.0) -> DataFrame:
     """The single manual rule used when the sheet yields no rule.

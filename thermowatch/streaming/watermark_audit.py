@@ -37,8 +37,19 @@ def _slot(ts: Column, trigger_s: int) -> Column:
     return pane_index(ts, trigger_s)
 
 
+def _watermarks(per_slot: DataFrame, delay_s: int) -> DataFrame:
+    """Order slots and derive the watermark after each and the late cut-off in force."""
+    order = Window.orderBy("slot")
+    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = (per_slot
+             .withColumn("max_event_time", F.max("slot_max").over(running))
+             .withColumn("watermark", F.col("max_event_time") - F.expr(f"INTERVAL {delay_s} SECONDS"))
+             .withColumn("late_cutoff", F.lag("watermark", 2).over(order)))
+    return marks.select("slot", "watermark", "late_cutoff")
+
+
 def slot_watermarks(readings: DataFrame, trigger_s: int = 30, delay_s: int = 10) -> DataFrame:
-    """One row per non-empty arrival slot: its order and the watermarks.
+    """One row per non-empty arrival slot: its watermarks.
 
     ``watermark`` is the watermark after the slot; ``late_cutoff`` the one in
     force for late rows of the slot (two slots back), null for the first two.
@@ -47,13 +58,7 @@ def slot_watermarks(readings: DataFrame, trigger_s: int = 30, delay_s: int = 10)
     """
     per_slot = (readings.groupBy(_slot(F.col("arrival"), trigger_s).alias("slot"))
                 .agg(F.max("event_time").alias("slot_max")))
-    order = Window.orderBy("slot")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marks = (per_slot
-             .withColumn("max_event_time", F.max("slot_max").over(running))
-             .withColumn("watermark", F.col("max_event_time") - F.expr(f"INTERVAL {delay_s} SECONDS"))
-             .withColumn("late_cutoff", F.lag("watermark", 2).over(order)))
-    return marks.select("slot", "watermark", "late_cutoff")
+    return _watermarks(per_slot, delay_s)
 
 
 def _broadcast_slots(slots: DataFrame) -> DataFrame:
@@ -69,18 +74,22 @@ def replayed_windows(readings: DataFrame, length="60 seconds", slide="30 seconds
     """Windows a live append-mode job emits, with the averages of kept readings.
 
     ``readings`` are decoded readings of one topic with ``arrival``; rows with a
-    null event time take part in batching but in no window.
+    null event time take part in batching but in no window.  The readings are
+    read once: one aggregate per (arrival slot, pane) carries both the partial
+    sums and the slot's largest event time, and everything else is derived
+    from that small table.
     """
     length_s, slide_s, trigger_s, delay_s = map(_seconds, (length, slide, trigger, delay))
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
     span = length_s // slide_s
-    slots = slot_watermarks(readings, trigger_s, delay_s)
-    final_wm = slots.agg(F.max("watermark").alias("final_wm"))
-    panes = (readings.where(F.col("event_time").isNotNull())
-             .select(_slot(F.col("arrival"), trigger_s).alias("slot"), "temperature", "humidity",
+    cells = (readings
+             .select(_slot(F.col("arrival"), trigger_s).alias("slot"), "temperature", "humidity", "event_time",
                      pane_index(F.col("event_time"), slide_s).alias("pane"))
-             .groupBy("slot", "pane").agg(*partial_sums()))
+             .groupBy("slot", "pane").agg(*partial_sums(), F.max("event_time").alias("cell_max")))
+    slots = _watermarks(cells.groupBy("slot").agg(F.max("cell_max").alias("slot_max")), delay_s)
+    final_wm = slots.agg(F.max("watermark").alias("final_wm"))
+    panes = cells.where(F.col("pane").isNotNull())
     joined = panes.join(_broadcast_slots(slots.select("slot", "late_cutoff")), on="slot", how="inner")
     wins = joined.withColumn("wpane", F.explode(F.sequence(F.col("pane") - (span - 1), F.col("pane"))))
     end_us = F.col("wpane") * F.lit(slide_s * 1_000_000) + F.lit(length_s * 1_000_000)
@@ -88,11 +97,10 @@ def replayed_windows(readings: DataFrame, length="60 seconds", slide="30 seconds
     merged = kept.groupBy("wpane").agg(*merge_sums())
     start = F.timestamp_micros(F.col("wpane") * F.lit(slide_s * 1_000_000))
     end = F.timestamp_micros(F.col("wpane") * F.lit(slide_s * 1_000_000) + F.lit(length_s * 1_000_000))
-    out = (merged.join(F.broadcast(final_wm), on=F.lit(True), how="inner")
-           .where(end <= F.col("final_wm"))
-           .select(start.alias("window_start"), end.alias("window_end"),
-                   mean_of("t").alias("t_avg"), mean_of("h").alias("h_avg")))
-    return out
+    return (merged.join(F.broadcast(final_wm), on=F.lit(True), how="inner")
+            .where(end <= F.col("final_wm"))
+            .select(start.alias("window_start"), end.alias("window_end"),
+                    mean_of("t").alias("t_avg"), mean_of("h").alias("h_avg")))
 
 
 def dropped_readings(readings: DataFrame, length="60 seconds", slide="30 seconds",
