@@ -47,10 +47,23 @@ def typed_readings(spark: SparkSession, folder: str, prefix: str = "campus") ->
 
 def run_decode_readings(spark: SparkSession, folder: str, readings_path: str, quarantine_path: str,
                         prefix: str = "campus") -> None:
-    """Write the typed readings table and quarantine corrupt messages with their text."""
+    """Write the typed readings table and quarantine corrupt messages with their text.
+
+    Messages are decoded once: the typed table carries the raw text of corrupt
+    rows only, and the quarantine is then cut from the written table, whose
+    ``corrupt`` filter and column selection reach the Parquet scan.
+    """
     decoded = decode_readings(sensor_messages(spark, folder), prefix, keep_value=True)
-    decoded.select(*READING_COLUMNS).write.mode("overwrite").parquet(readings_path)
-    quarantine(decoded).write.mode("overwrite").parquet(quarantine_path)
+    typed = decoded.select(*READING_COLUMNS, F.when(F.col("corrupt"), display_text(F.col("value"))).alias("raw_text"))
+    typed.write.mode("overwrite").parquet(readings_path)
+    written = spark.read.parquet(readings_path)
+    written.where(F.col("corrupt")).select("partition", "offset", "arrival", "raw_text") \
+        .write.mode("overwrite").parquet(quarantine_path)
+
+
+def monitor_views(spark: SparkSession, folder: str, prefix: str = "campus", n: int = 15):
+    """The monitoring snapshot and, alongside it, the status row."""
+    return monitor_snapshot(spark, folder, prefix, n), status_summary(spark, folder, prefix)
 
 
 def reading_event_times(spark: SparkSession, folder: str) -> DataFrame:
