@@ -125,12 +125,13 @@ def monitor_snapshot(spark: SparkSession, folder: str, prefix: str = "campus", n
     return M.monitor_snapshot(classified(spark, folder, prefix), n)
 
 
-def approx_distinct_sensors(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
+def approx_distinct_sensors(spark: SparkSession, folder: str, lg_config_k: int = 12) -> DataFrame:
     """Approximate distinct sensors per site and hour from mergeable sketches.
 
     Each task builds one HLL sketch per (site, hour); only sketches cross the
-    shuffle, so memory per group stays fixed however many sensors report.
-    Small sets are counted exactly by the sketch's list mode.
+    shuffle, so memory per group stays bounded (at most 2^lg_config_k
+    registers, 4 KB by default, for a standard error near 1.6 %) however many
+    sensors report.  Small sets are counted exactly by the sketch's list mode.
     """
     readings = all_site_readings(spark, folder).where(
         F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull())
