@@ -95,10 +95,10 @@ def sensor_window_alerts(spark: SparkSession, folder: str, prefix: str = "campus
                               "outside", keys=("sensor_id",))
 
 
-def all_site_readings(spark: SparkSession, folder: str) -> DataFrame:
+def all_site_readings(spark: SparkSession, folder: str, keep_value: bool = False) -> DataFrame:
     """Decoded readings of every site's readings topic, with its ``prefix``."""
     msgs = sensor_messages(spark, folder).where(F.col("topic").endswith(READINGS_SUFFIX))
-    decoded = decode_reading_payloads(msgs, keep_topic=True)
+    decoded = decode_reading_payloads(msgs, keep_value=keep_value, keep_topic=True)
     return decoded.withColumn("prefix", site_prefix(F.col("topic"))).drop("topic")
 
 

@@ -169,3 +169,16 @@ def run_alert_archive(spark: SparkSession, folder: str, archive_path: str, prefi
 def quarantined_readings(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
     """Corrupt readings messages with their raw text, for inspection and replay."""
     return quarantine(decode_readings(sensor_messages(spark, folder), prefix, keep_value=True))
+
+
+def sensor_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, sensor and day: tombstones, corrupt payloads, bad timestamps, missing metrics."""
+    from thermowatch.operators.quality import sensor_data_quality as report
+    readings = all_site_readings(spark, folder, keep_value=True)
+    return report(readings.withColumn("tombstone", F.col("value").isNull()).drop("value"))
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per readings topic and hour: rows landed twice and payloads delivered again."""
+    from thermowatch.operators.quality import duplicate_deliveries as report
+    return report(sensor_messages(spark, folder))
