@@ -1,6 +1,5 @@
 """Monitoring views: feeds, counts, latest messages, flags and display columns."""
 
-import datetime as dt
 
 from pyspark.sql import functions as F
 

@@ -3,7 +3,6 @@
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from builders import reading
 from test_streaming import ARROW, _late_rows, _write_batches

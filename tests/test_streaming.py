@@ -6,7 +6,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from builders import EPOCH, at, iso
 from thermowatch.operators import alerts as A

@@ -13,10 +13,10 @@ from thermowatch.operators.encode import (encode_reading_alerts, encode_window_a
                                           window_alert_messages, window_alert_payload)
 from thermowatch.operators.windows import sliding_averages
 from thermowatch.plans.tables import rule_sheet, sensor_messages
-from thermowatch.sources.messages import READINGS_SUFFIX, on_topics, site_prefix
+from thermowatch.sources.messages import READINGS_SUFFIX, site_prefix
 from thermowatch.sources.rules import (SHEET_SCHEMA, fallback_rule, lenient_counts, report_rejected, rules_scan,
                                        rules_scan_lenient)
-from thermowatch.sources.sinks import TableSink, write_messages
+from thermowatch.sources.sinks import write_messages
 
 log = logging.getLogger(__name__)
 
@@ -167,6 +167,3 @@ def run_reading_alerts(spark: SparkSession, folder: str, sink, prefix: str = "ca
     write_messages(messages, sink)
     return messages
 
-
-def offline_sink(path: str) -> TableSink:
-    return TableSink(path)

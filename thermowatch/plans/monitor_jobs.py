@@ -12,7 +12,7 @@ from thermowatch.operators.decode import (READING_COLUMNS, decode_reading_alerts
 from thermowatch.operators.encode import reading_messages
 from thermowatch.plans.alert_jobs import all_site_readings, site_readings
 from thermowatch.plans.tables import alert_messages, sensor_messages
-from thermowatch.sources.messages import MESSAGE_COLUMNS, alert_topics, feed_topics, multi_topic_source, on_topics
+from thermowatch.sources.messages import alert_topics, feed_topics, multi_topic_source, on_topics
 from thermowatch.sources.messages import topic_source as _topic_source
 from thermowatch.sources.sinks import overwrite_partitions, write_messages
 

@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.operators import alerts as A
-from thermowatch.operators.decode import decode_readings
 from thermowatch.operators.encode import reading_alert_messages, window_alert_messages, window_alert_payload
 from thermowatch.operators.monitor import FEEDS
 from thermowatch.plans.alert_jobs import reading_rules, site_readings, window_rules
 from thermowatch.plans.monitor_jobs import run_alert_archive
-from thermowatch.plans.tables import ALERT_MESSAGES, SENSOR_MESSAGES, sensor_messages, table_path
+from thermowatch.plans.tables import ALERT_MESSAGES, SENSOR_MESSAGES, table_path
 from thermowatch.session import checkpoint_root, ensure_utc
 from thermowatch.sources.messages import read_message_stream
 from thermowatch.sources.sinks import TableSink, write_messages
@@ -175,10 +174,6 @@ def alert_archive(spark: SparkSession, folder: str, prefix: str = "campus") -> D
     return run_alert_archive(spark, folder, run_folder(spark, "archive"), prefix)
 
 
-def readings_of(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
-    return decode_readings(sensor_messages(spark, folder), prefix)
-
-
 def late_rows_per_batch(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
     """Readings the watermark drops in each 30-second micro-batch of a live job."""
     return dropped_per_batch(site_readings(spark, folder, prefix))
