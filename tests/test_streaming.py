@@ -147,3 +147,16 @@ def test_monitor_streams_equal_batch_views(spark, scratch):
     counts = {r.feed: r.messages for r in spark.table("test_feeds").collect()}
     assert counts == {"raw": 6, "spark_alerts": 3}
     assert spark.read.parquet(f"{scratch}/sensors").count() == 2
+
+
+def test_final_watermark_flushes_closed_windows(spark, scratch):
+    # The second batch moves the watermark to 90 s; a trailing batch without
+    # data emits the windows it closed.
+    batches = [[_msg(0, 0, 5, 20)], [_msg(1, 1, 100, 30)]]
+    _write_batches(f"{scratch}/src", batches)
+    _run_windows(spark, f"{scratch}/src", scratch)
+    live = sorted((_secs(r.window_start), r.t_avg) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert live == [(-30, 20.0), (0, 20.0)]
+    table = spark.createDataFrame([tuple(r.values()) for b in batches for r in b], MESSAGE_SCHEMA)
+    audit = sorted((_secs(r.window_start), r.t_avg) for r in replayed_windows(decode_readings(table)).collect())
+    assert audit == live
