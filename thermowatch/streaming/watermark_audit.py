@@ -15,24 +15,20 @@ it.  Batches are the non-empty trigger slots of arrival time, epoch-aligned.
 
 Plan: readings are reduced to partial sums per (arrival slot, pane) with a
 map-side combine; the per-slot watermark table has one row per non-empty
-slot, so it grows with the time span covered, not with data volume, and is
-broadcast after a size check.  Windows are assembled from the pane sums.
+slot, so it grows with the time span covered, not with data volume.  It is
+the output of a shuffle, so adaptive execution measures its real size and
+broadcasts it only when it is small, keeping a shuffle join otherwise; no
+extra pass over the readings is spent on sizing it.  Windows are assembled
+from the pane sums.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermowatch.operators.windows import _seconds, mean_of, merge_sums, pane_index, partial_sums
 
-log = logging.getLogger(__name__)
-
-MAX_BROADCAST_SLOTS = 5_000_000
-
-
 def _slot(ts: Column, trigger_s: int) -> Column:
     return pane_index(ts, trigger_s)
 
@@ -61,44 +57,43 @@ def slot_watermarks(readings: DataFrame, trigger_s: int = 30, delay_s: int = 10)
     return _watermarks(per_slot, delay_s)
 
 
-def _broadcast_slots(slots: DataFrame) -> DataFrame:
-    n = slots.limit(MAX_BROADCAST_SLOTS + 1).count()
-    if n <= MAX_BROADCAST_SLOTS:
-        return F.broadcast(slots)
-    log.warning("more than %d arrival slots; joining the slot table by shuffle", MAX_BROADCAST_SLOTS)
-    return slots
-
-
 def replayed_windows(readings: DataFrame, length="60 seconds", slide="30 seconds",
                      trigger="30 seconds", delay="10 seconds") -> DataFrame:
     """Windows a live append-mode job emits, with the averages of kept readings.
 
     ``readings`` are decoded readings of one topic with ``arrival``; rows with a
-    null event time take part in batching but in no window.  The readings are
-    read once: one aggregate per (arrival slot, pane) carries both the partial
-    sums and the slot's largest event time, and everything else is derived
-    from that small table.
+    null event time take part in batching but in no window.
+
+    The readings are read once, into one row per (arrival slot, pane) holding
+    the partial sums and the largest event time of that cell.  Window
+    functions over this small cell table, ordered by slot, give each cell its
+    slot's rank, the late cut-off (the largest event time of all cells at
+    least two ranks back, minus the delay) and the final watermark, so no join
+    or second pass is needed.
     """
     length_s, slide_s, trigger_s, delay_s = map(_seconds, (length, slide, trigger, delay))
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
     span = length_s // slide_s
+    delay_iv = F.expr(f"INTERVAL {delay_s} SECONDS")
     cells = (readings
              .select(_slot(F.col("arrival"), trigger_s).alias("slot"), "temperature", "humidity", "event_time",
                      pane_index(F.col("event_time"), slide_s).alias("pane"))
              .groupBy("slot", "pane").agg(*partial_sums(), F.max("event_time").alias("cell_max")))
-    slots = _watermarks(cells.groupBy("slot").agg(F.max("cell_max").alias("slot_max")), delay_s)
-    final_wm = slots.agg(F.max("watermark").alias("final_wm"))
-    panes = cells.where(F.col("pane").isNotNull())
-    joined = panes.join(_broadcast_slots(slots.select("slot", "late_cutoff")), on="slot", how="inner")
-    wins = joined.withColumn("wpane", F.explode(F.sequence(F.col("pane") - (span - 1), F.col("pane"))))
+    ranked = cells.withColumn("k", F.dense_rank().over(Window.orderBy("slot")))
+    two_back = Window.orderBy("k").rangeBetween(Window.unboundedPreceding, -2)
+    marked = ranked.withColumns({
+        "late_cutoff": F.max("cell_max").over(two_back) - delay_iv,
+        "final_wm": F.max("cell_max").over(Window.partitionBy()) - delay_iv,
+    })
+    panes = marked.where(F.col("pane").isNotNull())
+    wins = panes.withColumn("wpane", F.explode(F.sequence(F.col("pane") - (span - 1), F.col("pane"))))
     end_us = F.col("wpane") * F.lit(slide_s * 1_000_000) + F.lit(length_s * 1_000_000)
     kept = wins.where(F.col("late_cutoff").isNull() | (end_us > F.unix_micros(F.col("late_cutoff"))))
-    merged = kept.groupBy("wpane").agg(*merge_sums())
+    merged = kept.groupBy("wpane").agg(*merge_sums(), F.max("final_wm").alias("final_wm"))
     start = F.timestamp_micros(F.col("wpane") * F.lit(slide_s * 1_000_000))
     end = F.timestamp_micros(F.col("wpane") * F.lit(slide_s * 1_000_000) + F.lit(length_s * 1_000_000))
-    return (merged.join(F.broadcast(final_wm), on=F.lit(True), how="inner")
-            .where(end <= F.col("final_wm"))
+    return (merged.where(end <= F.col("final_wm"))
             .select(start.alias("window_start"), end.alias("window_end"),
                     mean_of("t").alias("t_avg"), mean_of("h").alias("h_avg")))
 
@@ -117,7 +112,7 @@ def dropped_readings(readings: DataFrame, length="60 seconds", slide="30 seconds
     slots = slot_watermarks(readings, trigger_s, delay_s).select("slot", "late_cutoff")
     timed = (readings.where(F.col("event_time").isNotNull())
              .withColumn("slot", _slot(F.col("arrival"), trigger_s)))
-    joined = timed.join(_broadcast_slots(slots), on="slot", how="inner").where(F.col("late_cutoff").isNotNull())
+    joined = timed.join(slots, on="slot", how="inner").where(F.col("late_cutoff").isNotNull())
     pane = pane_index(F.col("event_time"), slide_s)
     cutoff_us = F.unix_micros(F.col("late_cutoff"))
     dropped = F.lit(0)
