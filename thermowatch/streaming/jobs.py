@@ -117,10 +117,30 @@ def feed_count_stream(messages: DataFrame, prefix: str = "campus") -> DataFrame:
     return classify_feed(messages, prefix).groupBy("feed").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def _distinct_in_partition():
+    # Built by a factory so the function ships to Python workers by value.
+    def distinct(batches):
+        seen: set = set()
+        for pdf in batches:
+            ids = pdf["sensor_id"].drop_duplicates()
+            new = ids[~ids.isin(seen)]
+            seen.update(new.tolist())
+            if len(new):
+                yield new.to_frame()
+
+    return distinct
+
+
 def new_sensor_stream(messages: DataFrame, prefix: str = "campus") -> DataFrame:
-    """Each decodable sensor id once, when first seen; ids never expire."""
+    """Each decodable sensor id once, when first seen; ids never expire.
+
+    Ids are first de-duplicated inside each input partition, so a chatty
+    sensor contributes at most one row per partition and micro-batch to the
+    shuffle that feeds the de-duplication state.
+    """
     readings = decode_readings(messages, prefix).where(F.col("sensor_id").isNotNull())
-    return readings.select("sensor_id").dropDuplicates(["sensor_id"])
+    local = readings.select("sensor_id").mapInPandas(_distinct_in_partition(), "sensor_id int")
+    return local.dropDuplicates(["sensor_id"])
 
 
 LATEST_SCHEMA = ("feed string, version long, rank int, topic string, partition int, offset long, "
@@ -154,18 +174,37 @@ def _latest_updater(n: int):
     return update
 
 
+_LOCAL_SCHEMA = "feed string, topic string, partition int, offset long, arrival timestamp, payload string"
+
+
+def _top_n_in_partition(n: int):
+    def top(batches):
+        keep = None
+        for pdf in batches:
+            keep = pdf if keep is None else pd.concat([keep, pdf], ignore_index=True)
+            keep = (keep.sort_values(_ORDER, ascending=False, kind="mergesort")
+                    .groupby("feed", sort=False, group_keys=False).head(n))
+        if keep is not None and len(keep):
+            yield keep
+
+    return top
+
+
 def latest_per_feed_stream(messages: DataFrame, prefix: str = "campus", n: int = 15) -> DataFrame:
     """Versioned latest-N view per feed with bounded state.
 
     After each micro-batch that brings messages of a feed, the feed's view is
     re-emitted with the next version; readers keep the highest version per
-    feed.  State holds at most ``n`` rows per feed, so it stays bounded however
-    long the stream runs.
+    feed.  Each input partition first keeps only its newest ``n`` messages per
+    feed, so the busiest feed sends at most ``n`` rows per partition to the
+    stateful step, and state holds at most ``n`` rows per feed however long
+    the stream runs.
     """
     classified = classify_feed(messages, prefix).select(
         "feed", "topic", "partition", "offset", F.col("timestamp").alias("arrival"),
         display_text(F.col("value")).alias("payload"))
-    return classified.groupBy("feed").applyInPandasWithState(
+    local = classified.mapInPandas(_top_n_in_partition(n), _LOCAL_SCHEMA)
+    return local.groupBy("feed").applyInPandasWithState(
         _latest_updater(n), LATEST_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
