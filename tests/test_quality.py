@@ -42,3 +42,15 @@ def test_sensor_data_quality(spark):
     readings = readings.withColumn("prefix", F.lit("x")).withColumn("tombstone", F.col("value").isNull())
     got = {r.sensor_id: tuple(r)[3:] for r in sensor_data_quality(readings).collect()}
     assert got == {1: (2, 0, 1, 1, 1, 1), None: (2, 1, 1, 0, 1, 1)}
+
+
+def test_alert_delay(spark):
+    from thermowatch.operators.quality import alert_delay
+    rows = [("x_alerts", T0 + dt.timedelta(seconds=65), "2026-03-02T10:00:00.000Z", "2026-03-02T10:01:00.000Z", None),
+            ("x_alerts", T0 + dt.timedelta(seconds=90), "2026-03-02T10:00:00.000Z", "2026-03-02T10:01:00.000Z", None),
+            ("x_alerts", T0 + dt.timedelta(seconds=90), None, "not a time", None),
+            ("x_temperature_alerts", T0 + dt.timedelta(seconds=3), None, None, T0)]
+    df = spark.createDataFrame(rows, "topic string, arrival timestamp, window_start string, window_end string, "
+                                     "reading_time timestamp")
+    got = {r.topic: (r.alerts, r.mean_s, r.max_s) for r in alert_delay(df).collect()}
+    assert got == {"x_alerts": (2, 17.5, 30.0), "x_temperature_alerts": (1, 3.0, 3.0)}

@@ -65,3 +65,21 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
     return (joined.groupBy("topic", "hour")
             .agg(F.sum("rows").alias("rows"), (F.sum("rows") - F.sum("positions")).alias("repeated_rows"),
                  F.sum(again).cast("long").alias("redelivered")))
+
+
+def alert_delay(merged_alerts: DataFrame) -> DataFrame:
+    """Per (alert topic, UTC hour of arrival): how long alerts took to arrive.
+
+    The delay of a window alert runs from its window's end, of a reading alert
+    from its reading's time, to the alert message's arrival.  Alerts whose
+    reference time does not parse are left out.  ``p50_s`` and ``p95_s`` are
+    approximate percentiles (mergeable sketches, bounded memory per group).
+    """
+    ref = F.coalesce(F.try_to_timestamp(F.col("window_end"), F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
+                     F.col("reading_time"))
+    delay_s = (F.unix_micros(F.col("arrival")) - F.unix_micros(ref)) / 1_000_000
+    timed = merged_alerts.withColumn("delay_s", delay_s).where(F.col("delay_s").isNotNull())
+    return (timed.groupBy("topic", F.date_trunc("hour", F.col("arrival")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("alerts"), F.avg("delay_s").alias("mean_s"),
+                 F.percentile_approx("delay_s", 0.5).alias("p50_s"),
+                 F.percentile_approx("delay_s", 0.95).alias("p95_s"), F.max("delay_s").alias("max_s")))

@@ -182,3 +182,11 @@ def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Per readings topic and hour: rows landed twice and payloads delivered again."""
     from thermowatch.operators.quality import duplicate_deliveries as report
     return report(sensor_messages(spark, folder))
+
+
+def alert_delay(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
+    """Per alert topic and hour: delay from window end or reading time to the alert's arrival."""
+    from thermowatch.functions.formats import parse_event_time
+    from thermowatch.operators.quality import alert_delay as report
+    merged = merged_alert_feed(spark, folder, prefix).where(~F.col("corrupt"))
+    return report(merged.withColumn("reading_time", parse_event_time(F.col("ts"))))
