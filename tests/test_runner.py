@@ -89,3 +89,16 @@ def test_run_until_stopped_stops_on_event(spark, scratch):
     assert not q.isActive
     got = spark.read.parquet(f"{scratch}/out").select("metric", "threshold").collect()
     assert {(r.metric, r.threshold) for r in got} == {("temperature", "40.0-9999.0")}
+
+
+def test_site_window_alerts_stream_routes_by_site(spark, scratch):
+    from test_streaming import _msg
+    rows = [_msg(0, 0, 5, 30.0), _msg(0, 1, 6, 20.0, topic="annex_building_sensors"),
+            _msg(0, 2, 7, 99.0, topic="campus_alerts")]
+    late = [_msg(5, 3, 200, 10.0), _msg(5, 4, 200, 10.0, topic="annex_building_sensors")]
+    _write_batches(f"{scratch}/src", [rows, late])
+    q = R.start_site_window_alerts(spark, read_message_stream(spark, f"{scratch}/src", 1), _rules_csv(scratch),
+                                   TableSink(f"{scratch}/out"), checkpoint=f"{scratch}/chk", trigger=S.AVAILABLE_NOW)
+    q.awaitTermination()
+    got = sorted((r.topic, json.loads(r.value)["t_avg"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("campus_alerts", 30.0), ("campus_alerts", 30.0)]

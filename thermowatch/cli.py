@@ -55,7 +55,15 @@ def _sink(args):
 def _live(args, spark) -> None:
     from thermowatch.streaming import runner
     topics = feed_topics(args.prefix)
-    if args.job == "live-window-alerts":
+    if args.job == "live-site-window-alerts":
+        if args.bootstrap:
+            extra = dict(kv.split("=", 1) for kv in args.kafka_option)
+            stream = read_kafka_stream(spark, kafka_options(args.bootstrap, None, args.starting_offsets, extra,
+                                                            pattern=".*_building_sensors"))
+        else:
+            stream = read_message_stream(spark, args.source, args.max_files_per_trigger)
+        qs = [runner.start_site_window_alerts(spark, stream, args.rules, _sink(args), args.checkpoint, args.trigger)]
+    elif args.job == "live-window-alerts":
         qs = [runner.start_window_alerts(spark, _stream_source(args, spark, [topics["raw"]]), args.rules,
                                          _sink(args), args.prefix, args.checkpoint, args.trigger)]
     elif args.job == "live-reading-alerts":
@@ -76,7 +84,7 @@ def _live(args, spark) -> None:
 
 BATCH = ["window-alerts", "site-window-alerts", "reading-alerts", "decode-readings", "archive",
          "publish-readings", "snapshot"]
-LIVE = ["live-window-alerts", "live-reading-alerts", "live-archive", "live-monitor"]
+LIVE = ["live-window-alerts", "live-site-window-alerts", "live-reading-alerts", "live-archive", "live-monitor"]
 
 
 def parser() -> argparse.ArgumentParser:
@@ -95,12 +103,13 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--max-files-per-trigger", type=int, default=None)
     p.add_argument("--checkpoint", help="checkpoint folder (default: per job and site under spark.checkpoint.dir)")
     p.add_argument("--trigger", default="30 seconds", help="micro-batch interval, or available_now")
+    p.add_argument("--rocksdb-state", action="store_true", help="keep streaming state in RocksDB (large fleets)")
     return p
 
 
 def main(argv: list[str] | None = None) -> None:
     args = parser().parse_args(argv)
-    spark = build_session(app_name=f"thermowatch-{args.job}")
+    spark = build_session(app_name=f"thermowatch-{args.job}", rocksdb_state=args.rocksdb_state)
     if args.job in BATCH:
         _batch(args, spark)
     else:

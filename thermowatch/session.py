@@ -14,14 +14,20 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "thermowatch",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, rocksdb_state: bool = False) -> SparkSession:
     """Create or reuse a session configured for the alert jobs.
 
     AQE stays on so shuffle partition counts adapt to the real data volume and
     skewed partitions (one chatty sensor or one busy window) are split at run
     time.  The web UI is disabled; jobs are meant to run unattended.
+    ``rocksdb_state`` keeps streaming state in RocksDB on local disk instead
+    of the JVM heap, for large fleets (distinct sensors never expire); choose
+    it before a query's first start, as its checkpoint then fixes it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,6 +42,8 @@ def build_session(master: str | None = None, app_name: str = "thermowatch",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_PROVIDER
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

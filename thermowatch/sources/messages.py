@@ -99,19 +99,22 @@ def site_prefix(topic: Column, suffix: str = READINGS_SUFFIX) -> Column:
 
 # --- live sources ---------------------------------------------------------
 
-def kafka_options(bootstrap_servers: str, topics: list[str], starting_offsets: str = "earliest",
+def kafka_options(bootstrap_servers: str, topics: list[str] | None, starting_offsets: str = "earliest",
                   security: dict[str, str] | None = None,
                   max_offsets_per_trigger: int | None = None,
-                  min_partitions: int | None = None) -> dict[str, str]:
+                  min_partitions: int | None = None, pattern: str | None = None) -> dict[str, str]:
     """Options for Spark's Kafka source.
 
-    Connection and credentials come from the caller (``security`` holds
-    ``kafka.*`` options such as the SASL settings).  The Kafka connector
-    package for the running Spark version must be on the classpath.
+    Subscribe to a list of ``topics`` or to a ``pattern`` such as
+    ``.*_building_sensors`` (every site).  Connection and credentials come
+    from the caller (``security`` holds ``kafka.*`` options such as the SASL
+    settings).  The Kafka connector package for the running Spark version
+    must be on the classpath.
     """
+    subscription = {"subscribePattern": pattern} if pattern else {"subscribe": ",".join(topics or [])}
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
-        "subscribe": ",".join(topics),
+        **subscription,
         "startingOffsets": starting_offsets,
         "failOnDataLoss": "true",
     }

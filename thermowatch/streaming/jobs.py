@@ -29,10 +29,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from thermowatch.functions.json_fields import display_text
 from thermowatch.operators import alerts as A
-from thermowatch.operators.decode import decode_readings
+from thermowatch.operators.decode import decode_reading_payloads, decode_readings
 from thermowatch.operators.encode import reading_alert_payload, window_alert_payload
 from thermowatch.operators.monitor import classify_feed
 from thermowatch.operators.windows import exact_mean
+from thermowatch.sources.messages import READINGS_SUFFIX, site_prefix
 from thermowatch.sources.sinks import KafkaSink, TableSink
 
 AVAILABLE_NOW = "available_now"
@@ -86,6 +87,27 @@ def window_alert_stream(messages: DataFrame, rules: DataFrame, prefix: str = "ca
     return A.window_rule_join(window_average_stream(messages, prefix, **window), rules, match)
 
 
+def site_window_alert_stream(messages: DataFrame, rules: DataFrame, length: str = "60 seconds",
+                             slide: str = "30 seconds", delay: str = "10 seconds") -> DataFrame:
+    """Window alerts of every site on the stream, each site windowed separately.
+
+    ``messages`` may carry every site's readings topic (for example a Kafka
+    subscription by pattern); the site prefix is taken from the topic name and
+    becomes a grouping key, and alerts go to the site's own alerts topic.
+    """
+    msgs = messages.where(F.col("topic").endswith(READINGS_SUFFIX))
+    readings = (decode_reading_payloads(msgs, keep_topic=True)
+                .withColumn("prefix", site_prefix(F.col("topic"))).where(F.col("event_time").isNotNull()))
+    agg = (readings.withWatermark("event_time", delay)
+           .groupBy("prefix", F.window("event_time", length, slide).alias("w"))
+           .agg(exact_mean(F.col("temperature")).alias("t_avg"), exact_mean(F.col("humidity")).alias("h_avg")))
+    avgs = agg.select("prefix", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "t_avg", "h_avg")
+    alerts = A.window_rule_join(avgs, rules, "outside", keys=("prefix",))
+    return alerts.select(F.concat(F.col("prefix"), F.lit("_alerts")).alias("topic"),
+                         window_alert_payload().alias("value"))
+
+
 def window_alert_message_stream(alerts: DataFrame, prefix: str = "campus") -> DataFrame:
     """Alert rows as messages of ``{prefix}_alerts``, stamped per micro-batch."""
     return alerts.select(F.lit(f"{prefix}_alerts").alias("topic"), window_alert_payload().alias("value"))

@@ -70,6 +70,15 @@ def start_window_alerts(spark: SparkSession, messages: DataFrame, rules_path: st
                    checkpoint or default_checkpoint(spark, "window-alerts", prefix), trigger)
 
 
+def start_site_window_alerts(spark: SparkSession, messages: DataFrame, rules_path: str, sink,
+                             checkpoint: str | None = None, trigger: str = "30 seconds") -> StreamingQuery:
+    """Window alerts of every site in one query, each to its site's alerts topic."""
+    ensure_utc(spark)
+    rules = rules_scan(read_rule_sheet(spark, rules_path))
+    return S.start(S.site_window_alert_stream(messages, rules), sink,
+                   checkpoint or default_checkpoint(spark, "window-alerts", "all-sites"), trigger)
+
+
 def start_window_alert_fanout(spark: SparkSession, messages: DataFrame, rules_path: str, log: TableSink,
                               topic_sink, prefix: str = "campus", checkpoint: str | None = None,
                               trigger: str = "30 seconds") -> list[StreamingQuery]:
