@@ -52,7 +52,7 @@ def test_not_one_object_is_all_null_and_corrupt(spark):
     bad = [b"{oops", b"[1]", b"", b"   ", b"null", b'"x"', b"12", b"sensor_id=3;temp=38.4",
            b"{'sensor_id': 1}", b'{"sensor_id": 1}{"sensor_id": 2}', b'{"sensor_id": 1} trailing',
            b'{"sensor_id": 1},{"sensor_id": 2}', b'\xff\xfe\x00{"sensor_id": 1}',
-           b'{"sensor_id": 1, "note": "\xff"}']
+           b'{"sensor_id": 1, "note": "\xff"}', b'{"sensor_id": 1}]} trailing', b'{"sensor_id": 1}]}{"x": 2}']
     rows = decode_readings(messages(spark, bad)).orderBy("offset").collect()
     for raw, r in zip(bad, rows):
         assert (r.sensor_id, r.ts, r.temperature, r.humidity, r.corrupt) == (None, None, None, None, True), raw

@@ -6,10 +6,11 @@ a string field into its text, and reads the string ``"NaN"`` as a double.  The
 payload contract here is stricter, so decoding works in two layers that both
 stay inside the JVM:
 
-* The text is wrapped as ``{"r":[<text>]}`` and parsed once.  Any text that is
-  not exactly one JSON value fails that parse, and anything but one object in
-  the array is rejected, so glued objects, trailing junk, arrays, scalars and
-  empty text are all caught.  Unknown keys are skipped by the parser without
+* The text is wrapped as ``{"r":[<text>],"~end":1}`` and parsed once.  Any
+  text that is not exactly one JSON value fails that parse, anything but one
+  object in the array is rejected, and the sentinel key after the text must
+  belong to the same root object, so glued objects, trailing junk (even junk
+  after a ``]}``), arrays, scalars and empty text are all caught.  Unknown keys are skipped by the parser without
   being materialised, which keeps long free-text fields cheap.
 * Each wanted key is parsed as ``VARIANT``, which keeps the JSON token type.
   The field is then accepted only if its type matches (integer, number,
@@ -52,9 +53,13 @@ def display_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+# Sentinel key written after the payload inside the wrapper object.
+_END_KEY = "~end"
+
+
 def _wrapped_parse(value: Column, names: list[str]) -> Column:
-    schema = "r ARRAY<STRUCT<" + ", ".join(f"`{n}`: VARIANT" for n in names) + ">>"
-    text = F.concat(F.lit('{"r":['), payload_text(value), F.lit("]}"))
+    schema = ("r ARRAY<STRUCT<" + ", ".join(f"`{n}`: VARIANT" for n in names) + f">>, `{_END_KEY}` INT")
+    text = F.concat(F.lit('{"r":['), payload_text(value), F.lit(f'],"{_END_KEY}":1}}'))
     return F.from_json(text, schema, _PARSE_OPTIONS)
 
 
@@ -136,14 +141,15 @@ def with_json_shapes(df: DataFrame, value: str, shapes: dict[str, dict[str, obje
             elif kinds[n] != k:
                 raise ValueError(f"field {n!r} has two kinds")
     raw = F.col(value)
-    s0 = df.withColumn("__arr", _wrapped_parse(raw, names).getField("r"))
-    arr = F.col("__arr")
-    one_object = (F.size(arr) == 1) & arr.getItem(0).isNotNull()
+    s0 = df.withColumn("__wrap", _wrapped_parse(raw, names))
+    arr = F.col("__wrap").getField("r")
+    one_object = ((F.size(arr) == 1) & arr.getItem(0).isNotNull()
+                  & (F.col("__wrap").getField(_END_KEY) == F.lit(1)))
     s1 = s0.withColumns({
         "__obj": F.when(one_object, arr.getItem(0)),
         "__not_object": raw.isNotNull() & (~F.coalesce(one_object, F.lit(False))
                                            | ~F.is_valid_utf8(payload_text(raw))),
-    }).drop("__arr")
+    }).drop("__wrap")
     obj = F.col("__obj")
     s2 = s1.withColumns({f"__t_{n}": F.schema_of_variant(obj.getField(n)) for n in names})
     extracted = {}

@@ -75,7 +75,7 @@ def _inside_metric(avg: Column, lo: Column, hi: Column) -> Column:
     return avg.isNotNull() & any_used & lo_ok & hi_ok
 
 
-def band_outside(avgs=None, rules=None) -> Column:
+def band_outside() -> Column:
     """True when an average is strictly outside a used bound of its metric."""
     out = F.lit(False)
     for avg, lo, hi in WINDOW_METRICS.values():
@@ -83,7 +83,7 @@ def band_outside(avgs=None, rules=None) -> Column:
     return out
 
 
-def band_inside(avgs=None, rules=None) -> Column:
+def band_inside() -> Column:
     """True when for either metric the average satisfies every used bound.
 
     A metric counts only if the rule uses at least one of its bounds and the
