@@ -102,3 +102,42 @@ def test_site_window_alerts_stream_routes_by_site(spark, scratch):
     q.awaitTermination()
     got = sorted((r.topic, json.loads(r.value)["t_avg"]) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("campus_alerts", 30.0), ("campus_alerts", 30.0)]
+
+
+def test_failed_sink_write_fails_the_job(spark, scratch):
+    from thermowatch.plans import alert_jobs
+    from conftest import data_dir
+    blocker = os.path.join(scratch, "not-a-folder")
+    with open(blocker, "w") as f:
+        f.write("x")
+    try:
+        alert_jobs.run_window_alerts(spark, data_dir("sf0.001"), TableSink(os.path.join(blocker, "alerts")))
+        raise AssertionError("a failed write must raise")
+    except AssertionError:
+        raise
+    except Exception:
+        pass
+
+
+def test_restart_picks_up_edited_rules(spark, scratch):
+    batches = _late_rows()
+    rules = os.path.join(scratch, "rules.csv")
+
+    def write_rules(max_t):
+        with open(rules, "w", encoding="utf-8") as f:
+            f.write("id,humidity_min,humidity_max,temperature_min,temperature_max,code,message\n")
+            f.write(f"1,-999,-999,0,{max_t},hot,too hot\n")
+
+    def run():
+        q = R.start_reading_alerts(spark, read_message_stream(spark, f"{scratch}/src", 1), rules,
+                                   TableSink(f"{scratch}/out"), checkpoint=f"{scratch}/chk", trigger=S.AVAILABLE_NOW)
+        q.awaitTermination()
+
+    write_rules(50)
+    _write_batches(f"{scratch}/src", batches[:1])
+    run()
+    write_rules(15)
+    _write_batches(f"{scratch}/src", batches[1:], first=1)
+    run()
+    got = sorted((r.value, r.threshold) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(30.0, "0.0-15.0"), (50.0, "0.0-15.0"), (60.0, "0.0-50.0"), (99.0, "0.0-15.0")]
