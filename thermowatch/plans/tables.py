@@ -27,8 +27,13 @@ def spread(df: DataFrame) -> DataFrame:
     than the cluster has cores (a few large row groups) is dealt round-robin
     to all cores first, which costs a shuffle of a small input only.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (a remote client) read the table as split.
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
