@@ -3,7 +3,7 @@
 Spark's ``from_json`` is lenient in ways that matter for telemetry: it reads
 the first object of ``{..}{..}`` and ignores trailing text, turns a number in
 a string field into its text, and reads the string ``"NaN"`` as a double.  The
-payload contract here is stricter, so decoding works in two layers that both
+payload rules here are stricter, so decoding works in two layers that both
 stay inside the JVM:
 
 * The text is wrapped as ``{"r":[<text>],"~end":1}`` and parsed once.  Any

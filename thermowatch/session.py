@@ -52,7 +52,7 @@ def build_session(master: str | None = None, app_name: str = "thermowatch",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; formatted times are UTC by contract."""
+    """Pin the session time zone to UTC; formatted times are always UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
