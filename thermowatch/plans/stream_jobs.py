@@ -39,8 +39,21 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A landed table replayed as a file stream, spread like a batch read.
+
+    When the landed files yield fewer splits than the cluster has cores, each
+    micro-batch is dealt round-robin before the CPU-bound decode (see
+    ``plans.tables.spread``); large landed tables stream split by split.
+    """
     ensure_utc(spark)
-    return read_message_stream(spark, table_path(folder, table))
+    path = table_path(folder, table)
+    stream = read_message_stream(spark, path)
+    try:
+        target = spark.sparkContext.defaultParallelism
+        splits = spark.read.parquet(path).rdd.getNumPartitions()
+    except Exception:
+        return stream
+    return stream.repartition(target) if splits < target else stream
 
 
 def _run(query) -> None:
