@@ -144,6 +144,8 @@ def test_monitor_streams_equal_batch_views(spark, scratch):
     want = sorted(tuple(r) for r in M.latest_per_feed(cls, 2).drop("value").collect())
     got = sorted(tuple(r) for r in S.latest_view(spark.read.parquet(f"{scratch}/latest")).collect())
     assert got == want and len(got) == 4
+    snap = sorted(repr(tuple(r)) for r in S.snapshot_view(spark.read.parquet(f"{scratch}/latest")).collect())
+    assert snap == sorted(repr(tuple(r)) for r in M.monitor_snapshot(cls, 2).collect())
     counts = {r.feed: r.messages for r in spark.table("test_feeds").collect()}
     assert counts == {"raw": 6, "spark_alerts": 3}
     assert spark.read.parquet(f"{scratch}/sensors").count() == 2

@@ -152,7 +152,11 @@ def monitor_snapshot(classified: DataFrame, n: int = 15) -> DataFrame:
     Ranking runs on the raw messages; only the at most 4n survivors are
     decoded.
     """
-    latest = latest_per_feed(classified, n)
+    return format_snapshot(latest_per_feed(classified, n))
+
+
+def format_snapshot(latest: DataFrame) -> DataFrame:
+    """Decode, flag and format ranked latest messages (feed, rank, coordinates, value)."""
     keyed = latest.select("feed", "rank", "topic", "partition", "offset",
                           F.col("arrival").alias("timestamp"), "value")
     dec = decode_feeds(keyed, keep=("rank",))

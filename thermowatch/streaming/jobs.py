@@ -31,7 +31,7 @@ from thermowatch.functions.json_fields import display_text
 from thermowatch.operators import alerts as A
 from thermowatch.operators.decode import decode_reading_payloads, decode_readings
 from thermowatch.operators.encode import reading_alert_payload, window_alert_payload
-from thermowatch.operators.monitor import classify_feed
+from thermowatch.operators.monitor import classify_feed, format_snapshot
 from thermowatch.operators.windows import exact_mean
 from thermowatch.sources.messages import READINGS_SUFFIX, site_prefix
 from thermowatch.sources.sinks import KafkaSink, TableSink
@@ -166,13 +166,13 @@ def new_sensor_stream(messages: DataFrame, prefix: str = "campus") -> DataFrame:
 
 
 LATEST_SCHEMA = ("feed string, version long, rank int, topic string, partition int, offset long, "
-                 "arrival timestamp, payload string")
+                 "arrival timestamp, payload string, raw_b64 string")
 _STATE_SCHEMA = "version long, rows string"
 _ORDER = ["arrival", "partition", "offset"]
 
 
 def _latest_updater(n: int):
-    cols = ["topic", "partition", "offset", "arrival", "payload"]
+    cols = ["topic", "partition", "offset", "arrival", "payload", "raw_b64"]
 
     def update(key, batches, state):
         new = pd.concat(list(batches), ignore_index=True)[cols]
@@ -191,12 +191,13 @@ def _latest_updater(n: int):
         keep["arrival"] = keep["arrival"].astype("int64") // 1000
         state.update((version, keep.to_json(orient="split", index=False)))
         out = top.assign(feed=key[0], version=version, rank=range(1, len(top) + 1))
-        yield out[["feed", "version", "rank", "topic", "partition", "offset", "arrival", "payload"]]
+        yield out[["feed", "version", "rank", "topic", "partition", "offset", "arrival", "payload", "raw_b64"]]
 
     return update
 
 
-_LOCAL_SCHEMA = "feed string, topic string, partition int, offset long, arrival timestamp, payload string"
+_LOCAL_SCHEMA = ("feed string, topic string, partition int, offset long, arrival timestamp, payload string, "
+                 "raw_b64 string")
 
 
 def _top_n_in_partition(n: int):
@@ -224,7 +225,7 @@ def latest_per_feed_stream(messages: DataFrame, prefix: str = "campus", n: int =
     """
     classified = classify_feed(messages, prefix).select(
         "feed", "topic", "partition", "offset", F.col("timestamp").alias("arrival"),
-        display_text(F.col("value")).alias("payload"))
+        display_text(F.col("value")).alias("payload"), F.base64(F.col("value")).alias("raw_b64"))
     local = classified.mapInPandas(_top_n_in_partition(n), _LOCAL_SCHEMA)
     return local.groupBy("feed").applyInPandasWithState(
         _latest_updater(n), LATEST_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
@@ -233,4 +234,15 @@ def latest_per_feed_stream(messages: DataFrame, prefix: str = "campus", n: int =
 def latest_view(versions: DataFrame) -> DataFrame:
     """Current latest-N view from the versioned rows a stream appended."""
     top = versions.groupBy("feed").agg(F.max("version").alias("version"))
-    return versions.join(top, on=["feed", "version"], how="inner").drop("version")
+    return versions.join(top, on=["feed", "version"], how="inner").drop("version", "raw_b64")
+
+
+def snapshot_view(versions: DataFrame) -> DataFrame:
+    """The monitoring snapshot (decoded, flagged, formatted) of the current latest-N view.
+
+    The view keeps each message's raw bytes, so decoding matches the batch
+    snapshot exactly, invalid UTF-8 included.
+    """
+    top = versions.groupBy("feed").agg(F.max("version").alias("version"))
+    latest = versions.join(top, on=["feed", "version"], how="inner")
+    return format_snapshot(latest.withColumn("value", F.unbase64(F.col("raw_b64"))))
