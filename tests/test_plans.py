@@ -43,3 +43,10 @@ def test_scan_reads_only_needed_columns(spark):
 def test_latest_per_feed_limits_before_shuffle(spark):
     p = _plan(MJ.latest_per_feed(spark, data_dir("sf0.001")))
     assert p.count("WindowGroupLimit") >= 2
+
+
+def test_watermark_audit_reads_readings_once(spark):
+    from thermowatch.plans import stream_jobs as SJ
+    p = _plan(SJ.stream_sliding_append(spark, data_dir("sf0.001")))
+    assert p.count("from_json") == 1
+    assert "Join" not in p
