@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 #: Text bytes handed to one call of a text function; a longer single text is handed over alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
+#: Rows that Spark may send to Python at once: keeps batches small when texts are long.
+BATCH_ROWS = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -51,8 +54,12 @@ def add_text_columns(df: DataFrame, text_col: str, outputs: str, start: Callable
 
     ``start`` runs once per task and returns a function from an Arrow array of
     texts to one array per output column.  A column of the input that has the
-    name of an output is replaced by it; all other columns are kept.
+    name of an output is replaced by it; all other columns are kept.  Lowers
+    the session's limit of rows per Arrow batch to BATCH_ROWS if it is higher.
     """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(BATCH_SETTING, BATCH_ROWS)
     added = StructType.fromDDL(outputs)
     names = set(added.names)
     schema = StructType([f for f in df.schema if f.name not in names] + list(added))

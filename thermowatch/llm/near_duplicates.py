@@ -29,9 +29,9 @@ from thermowatch.llm.tables import saved, small
 #: Half keys in each of the two collections, and minhashes in each half key.
 HALVES, MINHASHES = 16, 3
 #: Candidates compared at once; larger groups are split into blocks that meet pairwise.
-BLOCK = 1000
+BLOCK = 500
 #: Columns of the incidence matrix multiplied at once.
-MATRIX_COLUMNS = 8192
+MATRIX_COLUMNS = 4096
 
 
 def half_keys(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
