@@ -15,7 +15,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from thermowatch.llm.batches import add_text_columns, mix
@@ -29,13 +28,14 @@ MARK, LETTER, NUMBER, OTHER, WHITE, SPACE = range(6)
 
 
 def character_classes() -> np.ndarray:
-    """Class of every code point, as byte-level tokenizers tell letters, numbers and white space apart."""
-    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    """Class of every code point, by the version of Unicode that the tokenizers library knows."""
+    from tokenizers import Regex, pre_tokenizers
+    points = np.array([c for c in range(0x110000) if not 0xD800 <= c < 0xE000])
     text = "".join(map(chr, points))
     classes = np.full(0x110000, OTHER, np.uint8)
-    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", WHITE)):
-        for run in regex.finditer(pattern, text):
-            classes[points[run.start()]:points[run.end() - 1] + 1] = kind
+    for others, kind in ((r"\P{L}+", LETTER), (r"\P{N}+", NUMBER), (r"\S+", WHITE)):
+        for _, (start, end) in pre_tokenizers.Split(Regex(others), "removed").pre_tokenize_str(text):
+            classes[points[start:end]] = kind
     classes[ord(" ")] = SPACE
     classes[0xD800:0xE000] = MARK
     return classes

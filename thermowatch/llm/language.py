@@ -112,7 +112,7 @@ def fit_languages(docs: DataFrame, per_language: int = 400, id_col: str = "doc_i
         pa.array([p.tobytes() for p in byte_profile(texts).astype(np.float32)], pa.binary())])
     found = profiles.select(id_col, lang_col, "profile").orderBy(id_col).collect()
     languages = sorted({r[lang_col] for r in found})
-    data = np.array([np.frombuffer(r["profile"], np.float32) for r in found], float).reshape(len(found), -1)
+    data = np.frombuffer(b"".join(r["profile"] for r in found), np.float32).reshape(-1, 1 << BUCKET_BITS).astype(float)
     return LanguageModel(languages, data, np.array([languages.index(r[lang_col]) for r in found], int))
 
 

@@ -164,8 +164,8 @@ KINDS: list[tuple[re.Pattern, re.Pattern, Callable[[Feistel, str], str | None]]]
         ("[0-9]", r"(?<![\d./-])(?:\d{4}([-./])\d\d\1\d\d|\d\d([-.])\d\d\2\d{4}|\d\d/\d\d/\d{4})(?![-./]?\d)", date),
         ("[0-9]", r"(?<![\d-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!-?\d)", card),
         ("[0-9]", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", social_security),
-        ("[0-9]", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\d)"
-                  r"|(?<![\w+])\+\d{9,15}(?!\d)", phone),
+        ("[0-9]", r"(?<![\w+])(?:\+\d{1,3}[ .-]?\(?|\()\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{9,15}(?!\d)"
+                  r"|(?<![\w+])(?<!\d[ .-])\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4}(?!\d|[ .-]\d{1,4}\b)", phone),
     ]]
 
 

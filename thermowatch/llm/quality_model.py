@@ -108,7 +108,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 5000, id_co
     found = add_text_columns(rows, text_col, "statistics binary", lambda: lambda texts: [
         pa.array([s.tobytes() for s in statistics(texts)], pa.binary())])
     found = found.select(id_col, label_col, "statistics").orderBy(id_col).collect()
-    data = np.array([np.frombuffer(r["statistics"]) for r in found]).reshape(len(found), -1)
+    data = np.frombuffer(b"".join(r["statistics"] for r in found)).reshape(len(found) or 1, -1)[:len(found)]
     return BoostedTrees(data, np.array([r[label_col] for r in found], float))
 
 

@@ -139,9 +139,12 @@ def _grow(rows: DataFrame, thresholds: list[list[float]], most_conditions: int)
                 for above, b, g in ((True, b, g), (False, bad - b, good - g)):
                     gain = b * (math.log2(b / (b + g)) - math.log2(bad / (bad + good))) if b else 0.0
                     options.append((gain, feature, above, threshold))
-        gain, feature, above, threshold = max(options)
+        gain, feature, above, _ = max(options)
         if gain <= 1e-6:
             break
+        # Of thresholds that separate equally well, take the middle one, or of two the one further from bad texts.
+        equal = sorted((t for *best, t in options if best == [gain, feature, above]), reverse=not above)
+        threshold = equal[(len(equal) - 1) // 2]
         rule.append(Condition(feature, above, threshold))
     return tuple(rule)
 
