@@ -16,7 +16,7 @@ def test_window_alerts_plan(spark):
     p = _plan(AJ.window_alerts(spark, data_dir("sf0.001")))
     assert "BroadcastExchange" in p and "BroadcastNestedLoopJoin" in p
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,campus_building_sensors)]" in p
-    assert p.count("from_json") == 1
+    assert p.count("from_json(StructField(r,ArrayType") == 1 and p.count("from_json") == 2  # second: only for texts with "]"
     assert "partial_" in p
     assert "PythonUDF" not in p and "ArrowEvalPython" not in p and "BatchEvalPython" not in p
 
@@ -48,5 +48,5 @@ def test_latest_per_feed_limits_before_shuffle(spark):
 def test_watermark_audit_reads_readings_once(spark):
     from thermowatch.plans import stream_jobs as SJ
     p = _plan(SJ.stream_sliding_append(spark, data_dir("sf0.001")))
-    assert p.count("from_json") == 1
+    assert p.count("from_json(StructField(r,ArrayType") == 1 and p.count("from_json") == 2  # second: only for texts with "]"
     assert "Join" not in p

@@ -41,7 +41,7 @@ def test_sensor_data_quality(spark):
     readings = decode_reading_payloads(_msgs(spark, rows), keep_value=True, keep_topic=True)
     readings = readings.withColumn("prefix", F.lit("x")).withColumn("tombstone", F.col("value").isNull())
     got = {r.sensor_id: tuple(r)[3:] for r in sensor_data_quality(readings).collect()}
-    assert got == {1: (2, 0, 1, 1, 1, 1), None: (2, 1, 1, 0, 1, 1)}
+    assert got == {1: (2, 0, 1, 1, 1, 1), None: (2, 1, 1, 0, 0, 0)}
 
 
 def test_alert_delay(spark):

@@ -49,15 +49,18 @@ def format_emission(ts: Column) -> Column:
 def shortest_decimal(x: Column) -> Column:
     """Shortest decimal text of a double that reads back to it, with a fraction digit.
 
-    Plain notation is kept for large and small magnitudes (``10000000.0``
-    rather than ``1.0E7``): those go through an exact decimal and lose their
-    trailing zeros.
+    Plain notation is kept for large and small magnitudes: ``10000000.0``
+    rather than ``1.0E7``.
     """
-    plain = x.cast("string")
-    dec = x.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(dec, "0+$", ""), r"\.$", ".0")
-    needs_plain = plain.contains("E") & dec.isNotNull()
-    return F.when(needs_plain, trimmed).otherwise(plain)
+    text = x.cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.replace(F.regexp_extract(text, r"([0-9.]+)E", 1), F.lit("."), F.lit("")), "0+$", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    whole = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    fraction = F.substr(whole, power + 2)
+    large = F.concat(F.substr(whole, F.lit(1), power + 1), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))
 
 
 def threshold_label(lo: Column, hi: Column) -> Column:

@@ -63,6 +63,17 @@ def _wrapped_parse(value: Column, names: list[str]) -> Column:
     return F.from_json(text, schema, _PARSE_OPTIONS)
 
 
+def _closes_early(value: Column) -> Column:
+    """Whether the payload ends the array that :func:`_wrapped_parse` puts around it.
+
+    Such a payload holds a ``]`` and no longer parses as a plain member.
+    """
+    text = payload_text(value)
+    member = F.from_json(F.concat(F.lit('{"r":'), text, F.lit(f',"{_END_KEY}":1}}')), f"r VARIANT, `{_END_KEY}` INT",
+                         _PARSE_OPTIONS)
+    return F.when(text.contains("]"), ~F.coalesce(member.getField(_END_KEY) == F.lit(1), F.lit(False))).otherwise(False)
+
+
 def _extract(v: Column, t: Column, kind) -> tuple[Column, Column]:
     """(raw typed value, type-ok flag) of a VARIANT field ``v`` whose type text is ``t``."""
     if kind == INT:
@@ -141,15 +152,15 @@ def with_json_shapes(df: DataFrame, value: str, shapes: dict[str, dict[str, obje
             elif kinds[n] != k:
                 raise ValueError(f"field {n!r} has two kinds")
     raw = F.col(value)
-    s0 = df.withColumn("__wrap", _wrapped_parse(raw, names))
+    s0 = df.withColumns({"__wrap": _wrapped_parse(raw, names), "__early": _closes_early(raw)})
     arr = F.col("__wrap").getField("r")
     one_object = ((F.size(arr) == 1) & arr.getItem(0).isNotNull()
-                  & (F.col("__wrap").getField(_END_KEY) == F.lit(1)))
+                  & (F.col("__wrap").getField(_END_KEY) == F.lit(1)) & ~F.col("__early"))
     s1 = s0.withColumns({
         "__obj": F.when(one_object, arr.getItem(0)),
         "__not_object": raw.isNotNull() & (~F.coalesce(one_object, F.lit(False))
                                            | ~F.is_valid_utf8(payload_text(raw))),
-    }).drop("__wrap")
+    }).drop("__wrap", "__early")
     obj = F.col("__obj")
     s2 = s1.withColumns({f"__t_{n}": F.schema_of_variant(obj.getField(n)) for n in names})
     extracted = {}

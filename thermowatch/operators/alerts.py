@@ -193,10 +193,9 @@ def reading_breach_counts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     numbered = rules.withColumn("rule_row", F.monotonically_increasing_id())
     bands = reading_bands(numbered)
     both = used(F.col("lo")) & used(F.col("hi"))
-    joined = bands.join(hist, on="metric", how="left")
-    return (joined.groupBy("rule_row", "cond_id", "code", "metric")
-            .agg(F.coalesce(F.sum(F.when(both & F.col("value").isNotNull(), F.col("n"))), F.lit(0))
-                 .cast("long").alias("checked"),
-                 F.coalesce(F.sum(F.when(reading_breach(F.col("value"), F.col("lo"), F.col("hi")), F.col("n"))),
-                            F.lit(0)).cast("long").alias("breached"))
-            .select("cond_id", "code", "metric", "checked", "breached"))
+    # Only the rules are broadcast; each task then sends one row per band.
+    counts = (hist.join(sized_broadcast(bands), on="metric").groupBy("rule_row", "metric")
+              .agg(F.sum(F.when(both & F.col("value").isNotNull(), F.col("n"))).alias("checked"),
+                   F.sum(F.when(reading_breach(F.col("value"), F.col("lo"), F.col("hi")), F.col("n"))).alias("breached")))
+    return bands.join(counts, on=["rule_row", "metric"], how="left").select(
+        "cond_id", "code", "metric", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("checked", "breached")])

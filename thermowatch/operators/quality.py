@@ -22,13 +22,16 @@ def sensor_data_quality(readings: DataFrame) -> DataFrame:
     form the ``sensor_id`` null row of their site and day.
     """
     day = F.to_date(F.col("arrival"))
+    # A corrupt payload of which no field could be read is no JSON object.
+    some = F.coalesce(*[F.col(c).cast("string") for c in ("sensor_id", "ts", "temperature", "humidity")]).isNotNull()
+    readable = ~F.col("tombstone") & (~F.col("corrupt") | some)
     return (readings.groupBy("prefix", "sensor_id", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.col("tombstone")).alias("tombstones"),
                  F.count_if(F.col("corrupt")).alias("corrupt"),
                  F.count_if(F.col("ts").isNotNull() & F.col("event_time").isNull()).alias("bad_ts"),
-                 F.count_if(~F.col("tombstone") & F.col("temperature").isNull()).alias("no_temperature"),
-                 F.count_if(~F.col("tombstone") & F.col("humidity").isNull()).alias("no_humidity")))
+                 F.count_if(readable & F.col("temperature").isNull()).alias("no_temperature"),
+                 F.count_if(readable & F.col("humidity").isNull()).alias("no_humidity")))
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ consecutive panes.  Input rows are never duplicated, unlike a window
 expansion.
 
 Means are computed from exact decimal sums so that results do not depend on
-partitioning or row order; a value that does not fit the decimal falls back to
-a double sum for its window.
+partitioning or row order.  If a value has more digits than the decimal, or a
+sum overflows it, the window's mean comes from its double sum.
 """
 
 from __future__ import annotations
@@ -33,14 +33,20 @@ def _seconds(x) -> int:
     return int(num) * mult
 
 
+def fitting_decimal(x: Column) -> Column:
+    """The value as a decimal, null if that would change it."""
+    dec = x.try_cast(DECIMAL)
+    return F.when(dec.cast("double") == x, dec)
+
+
 def partial_sums(prefix_out: str = "") -> list[Column]:
     """Aggregates that can be summed across panes: counts, decimal and double sums."""
     cols = [F.count(F.lit(1)).alias(f"{prefix_out}n")]
     for metric, short in METRICS:
         x = F.col(metric)
-        dec = x.try_cast(DECIMAL)
+        dec = fitting_decimal(x)
         cols += [F.count(x).alias(f"{prefix_out}{short}_n"),
-                 F.count(dec).alias(f"{prefix_out}{short}_dn"),
+                 F.when(F.try_sum(dec).isNull(), F.lit(0)).otherwise(F.count(dec)).alias(f"{prefix_out}{short}_dn"),
                  F.try_sum(dec).alias(f"{prefix_out}{short}_ds"),
                  F.sum(x).alias(f"{prefix_out}{short}_fs")]
     return cols
@@ -64,7 +70,7 @@ def mean_of(short: str) -> Column:
 
 def exact_mean(x: Column) -> Column:
     """Single-aggregate form of the exact mean (for streaming aggregations)."""
-    dec = x.try_cast(DECIMAL)
+    dec = fitting_decimal(x)
     exact = (F.count(dec) == F.count(x)) & F.try_sum(dec).isNotNull()
     return F.when(F.count(x) > 0,
                   F.when(exact, F.try_sum(dec).cast("double") / F.count(x))

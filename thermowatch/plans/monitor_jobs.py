@@ -150,19 +150,17 @@ def run_publish_readings(spark: SparkSession, folder: str, sink, prefix: str = "
     write_messages(published_readings(spark, folder, prefix, target_prefix), sink)
 
 
-def archive_rows(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
-    msgs = on_topics(alert_messages(spark, folder), alert_topics(prefix))
-    return msgs.select("topic", "partition", "offset", F.col("timestamp").alias("arrival"),
-                       display_text(F.col("value")).alias("payload"))
-
-
 def run_alert_archive(spark: SparkSession, folder: str, archive_path: str, prefix: str = "campus") -> DataFrame:
-    """Archive every alert message of the site, partitioned by topic.
+    """Add the alert messages landed in a folder to the site's archive, partitioned by topic.
 
-    Topic partitions present in the input are replaced as a whole, so a rerun
-    over the same input leaves the archive unchanged.
+    Rows are also partitioned by the folder they came from (a digest of its
+    path), and only those partitions are replaced: a rerun leaves the archive
+    unchanged, and other folders' messages stay.
     """
-    overwrite_partitions(archive_rows(spark, folder, prefix), archive_path, ("topic",))
+    rows = on_topics(alert_messages(spark, folder), alert_topics(prefix)).select(
+        "topic", "partition", "offset", F.col("timestamp").alias("arrival"),
+        display_text(F.col("value")).alias("payload"), F.md5(F.lit(folder.rstrip("/"))).alias("landed"))
+    overwrite_partitions(rows, archive_path, ("topic", "landed"))
     return spark.read.parquet(archive_path).select("topic", "partition", "offset", "arrival", "payload")
 
 

@@ -67,7 +67,10 @@ def read_rule_sheet(spark: SparkSession, path: str | None, missing_ok: bool = Fa
 
 
 def _number(cell: Column) -> Column:
-    return F.trim(cell).try_cast("double")
+    """Number written in plain or exponent notation; anything else (``nan``, ``5d``) is null."""
+    text = F.trim(cell)
+    number = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def rules_scan(sheet: DataFrame) -> DataFrame:
@@ -157,11 +160,11 @@ def rules_fallback(lenient: DataFrame, temp_threshold: float = 40.0, hum_low: fl
     return lenient
 
 
-def report_rejected(sheet: DataFrame, limit: int = 100) -> int:
-    """Log the skipped rule rows (the sheet is small) and return how many."""
-    rejected = rejected_rules(sheet)
-    rows = rejected.limit(limit).collect()
-    total = rejected.count() if len(rows) == limit else len(rows)
-    for row in rows:
+def report_rejected(sheet: DataFrame) -> int:
+    """Log every skipped rule row, partition by partition, and return how many there are."""
+    total = 0
+    for total, row in enumerate(rejected_rules(sheet).toLocalIterator(), 1):
         log.warning("skipped rule row: %s", row.asDict())
+    if total:
+        log.warning("skipped rule rows: %d in all", total)
     return total

@@ -19,6 +19,7 @@ resumes its offsets and open windows exactly where it left off.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import pandas as pd
@@ -178,7 +179,8 @@ def _latest_updater(n: int):
         new = pd.concat(list(batches), ignore_index=True)[cols]
         if state.exists:
             version, rows = state.get
-            old = pd.read_json(rows, orient="split", convert_dates=False)
+            stored = json.loads(rows)  # keeps text that looks like a number as text
+            old = pd.DataFrame(stored["data"], columns=stored["columns"])
             if len(old):
                 old["arrival"] = pd.to_datetime(old["arrival"], unit="us", utc=True)
             new = pd.concat([old[cols], new], ignore_index=True) if len(old) else new

@@ -130,15 +130,14 @@ def start_monitor(spark: SparkSession, messages: DataFrame, out: str, prefix: st
                   checkpoint: str | None = None, trigger: str = "30 seconds") -> list[StreamingQuery]:
     """Running monitor of a site: feed counts, distinct sensors and latest-N views.
 
-    ``out`` receives three tables: ``feed_counts`` (running counts, one
-    version per micro-batch), ``sensors`` (each sensor once) and ``latest``
-    (versioned latest-N rows, see ``jobs.latest_view``).
+    ``out`` receives two tables: ``sensors`` (each sensor once) and ``latest``
+    (versioned latest-N rows, see ``jobs.latest_view``).  The running counts
+    are the session's in-memory table ``feed_counts_{prefix}``.
     """
     ensure_utc(spark)
     base = checkpoint or default_checkpoint(spark, "monitor", prefix)
     counts = S.feed_count_stream(messages, prefix)
-    q_counts = (counts.writeStream.outputMode("complete").option("checkpointLocation", f"{base}/counts")
-                .trigger(processingTime=trigger).format("memory").queryName(f"feed_counts_{prefix}").start())
+    q_counts = S.start(counts, S.MemorySink(f"feed_counts_{prefix}"), f"{base}/counts", trigger, "complete")
     q_sensors = S.start(S.new_sensor_stream(messages, prefix), TableSink(f"{out}/sensors", ()),
                         f"{base}/sensors", trigger)
     q_latest = S.start(S.latest_per_feed_stream(messages, prefix, n), TableSink(f"{out}/latest", ()),
