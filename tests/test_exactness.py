@@ -14,7 +14,10 @@ from thermowatch.functions.formats import shortest_decimal
 from thermowatch.operators.decode import decode_readings
 from thermowatch.operators.windows import sliding_averages
 from thermowatch.plans.monitor_jobs import run_alert_archive
+from thermowatch.sources.messages import read_message_stream
 from thermowatch.sources.rules import SHEET_SCHEMA, rejected_rules, report_rejected, rules_scan, rules_scan_lenient
+from thermowatch.sources.sinks import TableSink
+from thermowatch.streaming import jobs
 
 
 def averages(spark, values):
@@ -70,3 +73,13 @@ def test_archive_keeps_earlier_days(spark, scratch):
         archive = run_alert_archive(spark, f"{scratch}/day{day}", f"{scratch}/archive")
         assert archive.count() == (3 if day == 1 else 6)
     assert {r.arrival.date() for r in archive.collect()} == {dt.date(2026, 3, 3), dt.date(2026, 3, 4)}
+
+
+def test_latest_view_keeps_number_like_payloads(spark, scratch):
+    for batch, payloads in enumerate([[b"12", b"007"], [None, b"\xff1"]]):
+        rows = [("campus_alerts", 0, 10 * batch + i, 60 * batch + i, p) for i, p in enumerate(payloads)]
+        messages(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        stream = jobs.latest_per_feed_stream(read_message_stream(spark, f"{scratch}/in"), n=3)
+        jobs.start(stream, TableSink(f"{scratch}/out", ()), f"{scratch}/chk", jobs.AVAILABLE_NOW).awaitTermination()
+    view = jobs.latest_view(spark.read.parquet(f"{scratch}/out")).orderBy("rank").collect()
+    assert [(r.offset, r.payload) for r in view] == [(11, "�1"), (10, None), (1, "007")]
