@@ -68,9 +68,13 @@ class LanguageModel:
         """Fit each bit by ridge regression; ``labels`` index ``languages``."""
         self.languages = languages
         self.codes = codewords(len(languages))
-        gram = profiles @ profiles.T + penalty * np.eye(len(profiles))
-        self.weights = profiles.T @ np.linalg.solve(gram, self.codes[labels]) if len(profiles) else \
-            np.zeros((1 << BUCKET_BITS, self.codes.shape[1]))
+        rows, buckets = len(profiles), 1 << BUCKET_BITS
+        if not rows:
+            self.weights = np.zeros((buckets, self.codes.shape[1]))
+        elif rows <= buckets:  # both forms have the same solution; the smaller system is solved
+            self.weights = profiles.T @ np.linalg.solve(profiles @ profiles.T + penalty * np.eye(rows), self.codes[labels])
+        else:
+            self.weights = np.linalg.solve(profiles.T @ profiles + penalty * np.eye(buckets), profiles.T @ self.codes[labels])
 
     def probabilities(self, profiles: np.ndarray) -> np.ndarray:
         bits = profiles @ self.weights

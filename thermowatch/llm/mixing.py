@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from thermowatch.llm.tables import saved, small
 
+#: Highest rate drawn at once; a higher one is the sum of several draws, so that tables of probabilities stay short.
+MOST_RATE = 32.0
+#: Narrow rows that take as much room as one source with its probabilities.
+CDF_ROWS = 50
+
 
 def uniform(*columns: Column) -> Column:
     """Number in [0, 1) from a hash of the columns."""
@@ -61,13 +66,18 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     repeat an id are repeated equally often.
     """
     rates = source_rates(docs, weights, flatten, epochs, source_col)
-    rates = small(rates.select("_source", poisson_cdf(F.col("rate")).alias("_cdf")), rates.count())
-    draw = uniform(F.col(id_col), F.lit(seed))
-    repeats = F.size(F.filter("_cdf", lambda p: p <= F.col("_draw")))
+    draws = F.greatest(F.ceil(F.col("rate") / MOST_RATE).cast("int"), F.lit(1))
+    rates = small(rates.select("_source", draws.alias("_draws"), poisson_cdf(F.col("rate") / draws).alias("_cdf")),
+                  rates.count() * CDF_ROWS)
+
+    def add_draw(total: Column, number: Column) -> Column:
+        return F.transform(F.array(uniform(F.col(id_col), F.lit(seed), number)), lambda draw: total + F.size(
+            F.filter("_cdf", lambda p: p <= draw)))[0]
+
+    repeats = F.aggregate(F.sequence(F.lit(1), "_draws"), F.lit(0), add_draw)
     mixed = (docs.join(rates, F.col(source_col).eqNullSafe(F.col("_source")))
-             .withColumn("_draw", draw)
-             .withColumn("_repeats", F.when(F.size("_cdf") > 0, repeats).otherwise(0)).where("_repeats > 0")
+             .withColumn("_repeats", repeats).where("_repeats > 0")
              .withColumn("copy", F.explode(F.sequence(F.lit(1), "_repeats")))
-             .drop("_source", "_cdf", "_draw", "_repeats"))
+             .drop("_source", "_draws", "_cdf", "_repeats"))
     order = F.xxhash64(F.col(id_col), "copy", F.lit(seed), F.lit("order"))
     return (mixed.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order"))
