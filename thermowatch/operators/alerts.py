@@ -83,6 +83,14 @@ def band_outside() -> Column:
     return out
 
 
+def rule_fires(t_avg: Column, h_avg: Column, rule: Column) -> Column:
+    """The test of :func:`band_outside` for given averages and a struct of rule bounds."""
+    averages = {"t_avg": t_avg, "h_avg": h_avg}
+    fires = [F.coalesce(_outside_metric(averages[avg], rule[lo], rule[hi]), F.lit(False))
+             for avg, lo, hi in WINDOW_METRICS.values()]
+    return fires[0] | fires[1]
+
+
 def band_inside() -> Column:
     """True when for either metric the average satisfies every used bound.
 

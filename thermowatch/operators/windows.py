@@ -61,11 +61,34 @@ def merge_sums() -> list[Column]:
     return cols
 
 
+def minus_sums(own: str) -> dict[str, Column]:
+    """Merged sums without the part in the struct ``own``: counts and sums of the other rows."""
+    zero = F.lit(0).cast(DECIMAL)
+    rest = {"n": F.col("n") - F.col(own)["n"]}
+    for _, short in METRICS:
+        for part in ("n", "dn", "fs"):
+            name = f"{short}_{part}"
+            rest[name] = F.col(name) - F.coalesce(F.col(own)[name], F.lit(0))
+        name = f"{short}_ds"
+        rest[name] = F.try_subtract(F.coalesce(name, zero), F.coalesce(F.col(own)[name], zero))
+    return rest
+
+
+def exact_quotient(total: Column, n: Column) -> Column:
+    """``total / n`` as a double; a mean of up to ten decimals is the double nearest to it.
+
+    Dividing doubles can miss such a mean by a hair, and so fire a rule whose
+    bound is exactly that number.
+    """
+    mean = F.try_divide(total, n).try_cast("decimal(20,10)")
+    return F.when(mean * n.try_cast("decimal(17,0)") == total, mean.cast("double")).otherwise(total.cast("double") / n)
+
+
 def mean_of(short: str) -> Column:
     """Mean from merged sums: exact decimal sum when every value fitted."""
     n, dn, ds, fs = (F.col(f"{short}_{s}") for s in ("n", "dn", "ds", "fs"))
     exact = (dn == n) & ds.isNotNull()
-    return F.when(n > 0, F.when(exact, ds.cast("double") / n).otherwise(fs / n))
+    return F.when(n > 0, F.when(exact, exact_quotient(ds, n)).otherwise(fs / n))
 
 
 def exact_mean(x: Column) -> Column:
@@ -73,8 +96,7 @@ def exact_mean(x: Column) -> Column:
     dec = fitting_decimal(x)
     exact = (F.count(dec) == F.count(x)) & F.try_sum(dec).isNotNull()
     return F.when(F.count(x) > 0,
-                  F.when(exact, F.try_sum(dec).cast("double") / F.count(x))
-                  .otherwise(F.sum(x) / F.count(x)))
+                  F.when(exact, exact_quotient(F.try_sum(dec), F.count(x))).otherwise(F.sum(x) / F.count(x)))
 
 
 def pane_index(ts: Column, slide_s: int) -> Column:
@@ -88,30 +110,35 @@ def pane_start(idx: Column, slide_s: int) -> Column:
     return F.timestamp_micros(idx * F.lit(slide_s * 1_000_000))
 
 
-def sliding_averages(readings: DataFrame, length="60 seconds", slide="30 seconds",
-                     keys: tuple[str, ...] = (), time_col: str = "event_time") -> DataFrame:
-    """Mean temperature and humidity per sliding window (and optional keys).
-
-    Only readings with a non-null event time count; every row counts, repeats
-    included.  One output row per window holding at least one reading, with
-    null means where a metric has no value.  Columns: ``keys``,
-    ``window_start``, ``window_end``, ``t_avg``, ``h_avg``.
-    """
+def window_sums(readings: DataFrame, length="60 seconds", slide="30 seconds", keys: tuple[str, ...] = (),
+                time_col: str = "event_time") -> DataFrame:
+    """Sums and counts per sliding window (and keys), from which :func:`mean_of` gives the means."""
     length_s, slide_s = _seconds(length), _seconds(slide)
-    keys = tuple(keys)
     rows = readings.where(F.col(time_col).isNotNull())
     if length_s % slide_s:
         w = F.window(time_col, f"{length_s} seconds", f"{slide_s} seconds")
         agg = rows.groupBy(*keys, w.alias("w")).agg(*partial_sums())
         return agg.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                          mean_of("t").alias("t_avg"), mean_of("h").alias("h_avg"))
+                          *[c for c in agg.columns if c not in (*keys, "w")])
     span = length_s // slide_s
     panes = (rows.select(*keys, "temperature", "humidity", pane_index(F.col(time_col), slide_s).alias("pane"))
              .groupBy(*keys, "pane").agg(*partial_sums()))
     # Each pane belongs to the windows starting at it and at the span-1 panes before.
     per_window = panes.withColumn("wpane", F.explode(F.sequence(F.col("pane") - (span - 1), F.col("pane"))))
     windows = per_window.groupBy(*keys, "wpane").agg(*merge_sums())
-    start = pane_start(F.col("wpane"), slide_s)
     end = F.timestamp_micros(F.col("wpane") * F.lit(slide_s * 1_000_000) + F.lit(length_s * 1_000_000))
-    return windows.select(*keys, start.alias("window_start"), end.alias("window_end"),
-                          mean_of("t").alias("t_avg"), mean_of("h").alias("h_avg"))
+    return windows.select(*keys, pane_start(F.col("wpane"), slide_s).alias("window_start"), end.alias("window_end"),
+                          *[c for c in windows.columns if c not in (*keys, "wpane")])
+
+
+def sliding_averages(readings: DataFrame, length="60 seconds", slide="30 seconds",
+                     keys: tuple[str, ...] = (), time_col: str = "event_time") -> DataFrame:
+    """Mean temperature and humidity per sliding window (and optional keys).
+
+    Only readings with a non-null event time count; every row counts, repeats
+    included.  One output row per window holding at least one reading, with
+    null means where a metric has no value.  Columns: ``keys``,
+    ``window_start``, ``window_end``, ``t_avg``, ``h_avg``.
+    """
+    return window_sums(readings, length, slide, tuple(keys), time_col).select(
+        *keys, "window_start", "window_end", mean_of("t").alias("t_avg"), mean_of("h").alias("h_avg"))

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.operators import alerts as A
-from thermowatch.operators.decode import decode_reading_payloads, decode_readings
+from thermowatch.operators import analysis
+from thermowatch.operators.decode import decode_reading_payloads, decode_readings, decode_window_alert_payloads
 from thermowatch.operators.encode import (encode_reading_alerts, encode_window_alerts, reading_alert_messages,
                                           window_alert_messages, window_alert_payload)
 from thermowatch.operators.windows import sliding_averages
-from thermowatch.plans.tables import rule_sheet, sensor_messages
+from thermowatch.plans.tables import alert_messages, rule_sheet, sensor_messages
 from thermowatch.sources.messages import READINGS_SUFFIX, site_prefix
 from thermowatch.sources.rules import (SHEET_SCHEMA, fallback_rule, lenient_counts, report_rejected, rules_scan,
                                        rules_scan_lenient)
@@ -102,10 +103,46 @@ def all_site_readings(spark: SparkSession, folder: str, keep_value: bool = False
     return decoded.withColumn("prefix", site_prefix(F.col("topic"))).drop("topic")
 
 
+def site_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding means of every site's readings."""
+    return sliding_averages(all_site_readings(spark, folder), keys=("prefix",))
+
+
 def site_window_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Window alerts of every site in one job; sites never share windows."""
-    avgs = sliding_averages(all_site_readings(spark, folder), keys=("prefix",))
-    return A.window_rule_join(avgs, window_rules(spark, folder), "outside", keys=("prefix",))
+    return A.window_rule_join(site_averages(spark, folder), window_rules(spark, folder), "outside", keys=("prefix",))
+
+
+def alert_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Does the alert history match what the current rules find in the readings, window by window?"""
+    topic = F.col("topic")
+    messages = alert_messages(spark, folder).where(topic.endswith("_alerts") & ~topic.endswith("_temperature_alerts")
+                                                   & ~topic.endswith("_humidity_alerts"))
+    history = decode_window_alert_payloads(messages).withColumn("prefix", site_prefix(topic, "_alerts"))
+    return analysis.alert_agreement(site_averages(spark, folder), window_rules(spark, folder), history)
+
+
+def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Window alerts of every site joined into incidents with start, end and extremes."""
+    return analysis.alert_incidents(site_window_alerts(spark, folder))
+
+
+def single_sensor_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Window alerts that one sensor alone causes: check the sensor before the building."""
+    return analysis.single_sensor_alerts(all_site_readings(spark, folder), window_rules(spark, folder))
+
+
+def rule_backtest(spark: SparkSession, folder: str, proposed: DataFrame) -> DataFrame:
+    """Alerts each site would gain or lose on past readings under a proposed rule sheet."""
+    topics = sensor_messages(spark, folder).where(F.col("topic").endswith(READINGS_SUFFIX)).select("topic").distinct()
+    return analysis.rule_backtest(site_averages(spark, folder), topics.select(site_prefix(F.col("topic")).alias("prefix")),
+                                  window_rules(spark, folder), proposed)
+
+
+def sensor_outages(spark: SparkSession, folder: str, gap_hours: int = 6) -> DataFrame:
+    """When each sensor fell silent and came back, and which are silent still."""
+    latest = sensor_messages(spark, folder).agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    return analysis.sensor_outages(all_site_readings(spark, folder), latest, gap_hours)
 
 
 def encoded_window_alerts(spark: SparkSession, folder: str) -> DataFrame:
