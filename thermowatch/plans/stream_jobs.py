@@ -8,9 +8,10 @@ back.  Their checkpoints stay beside them, so a second run with the same
 folder resumes instead of repeating.
 
 Watermarked window jobs depend on how arrival time is cut into micro-batches.
-Their outcome for a live job triggered every 30 seconds is computed from
-arrival timestamps by ``streaming.watermark_audit``; the live job itself is
-``streaming.jobs.window_alert_stream``.
+Here a live stream decodes the readings into a table, and the outcome of a job
+triggered every 30 seconds is worked out from that table by
+``streaming.watermark_audit``, whatever micro-batches the replay itself had.
+The job for live topics is ``streaming.jobs.window_alert_stream``.
 """
 
 from __future__ import annotations
@@ -21,15 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.operators import alerts as A
-from thermowatch.operators.encode import reading_alert_messages, window_alert_messages, window_alert_payload
+from thermowatch.operators.decode import decode_readings
+from thermowatch.operators.encode import reading_alert_messages, window_alert_messages
 from thermowatch.operators.monitor import FEEDS
-from thermowatch.plans.alert_jobs import reading_rules, site_readings, window_rules
+from thermowatch.plans.alert_jobs import reading_rules, window_rules
 from thermowatch.plans.monitor_jobs import run_alert_archive
-from thermowatch.plans.tables import ALERT_MESSAGES, SENSOR_MESSAGES, table_path
+from thermowatch.plans.tables import ALERT_MESSAGES, SENSOR_MESSAGES, idle_cores, table_path
 from thermowatch.session import checkpoint_root, ensure_utc
 from thermowatch.sources.messages import read_message_stream
 from thermowatch.sources.sinks import TableSink, write_messages
 from thermowatch.streaming import jobs as S
+from thermowatch.streaming.runner import publish_alert_log, start_monitor
 from thermowatch.streaming.watermark_audit import dropped_per_batch, dropped_readings, replayed_windows
 
 
@@ -41,19 +44,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A landed table replayed as a file stream, spread like a batch read.
 
-    When the landed files yield fewer splits than the cluster has cores, each
-    micro-batch is dealt round-robin before the CPU-bound decode (see
-    ``plans.tables.spread``); large landed tables stream split by split.
+    See ``plans.tables.spread``; large landed tables stream split by split.
     """
     ensure_utc(spark)
     path = table_path(folder, table)
     stream = read_message_stream(spark, path)
-    try:
-        target = spark.sparkContext.defaultParallelism
-        splits = spark.read.parquet(path).rdd.getNumPartitions()
-    except Exception:
-        return stream
-    return stream.repartition(target) if splits < target else stream
+    cores = idle_cores(spark.read.parquet(path))
+    return stream.repartition(cores) if cores else stream
 
 
 def _run(query) -> None:
@@ -66,11 +63,30 @@ def _run(query) -> None:
         raise query.exception()
 
 
-# --- watermarked window jobs (audited outcome) ------------------------------
+# --- watermarked window jobs ---------------------------------------------------
+
+def stored_readings(spark: SparkSession, folder: str, prefix: str = "campus", base: str | None = None,
+                    stop_early: bool = False) -> DataFrame:
+    """Readings of one site, decoded by a live stream into a table under ``base``.
+
+    With the same ``base`` a later run resumes from its checkpoint and adds
+    only what is new.  ``stop_early`` stops the stream after its first
+    micro-batch.
+    """
+    base = base or run_folder(spark, "readings")
+    query = S.start(decode_readings(_stream(spark, folder, SENSOR_MESSAGES), prefix), TableSink(f"{base}/readings", ()),
+                    f"{base}/chk", trigger="0 seconds" if stop_early else S.AVAILABLE_NOW)
+    if stop_early:
+        while query.isActive and not query.recentProgress:
+            query.awaitTermination(1)
+        query.stop()
+    _run(query)
+    return spark.read.parquet(f"{base}/readings")
+
 
 def stream_sliding_append(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
     """Windows a live 30-second-trigger job emits, once each, with kept-reading means."""
-    return replayed_windows(site_readings(spark, folder, prefix))
+    return replayed_windows(stored_readings(spark, folder, prefix))
 
 
 def stream_window_alerts(spark: SparkSession, folder: str, prefix: str = "campus",
@@ -79,37 +95,34 @@ def stream_window_alerts(spark: SparkSession, folder: str, prefix: str = "campus
     return A.window_rule_join(stream_sliding_append(spark, folder, prefix), window_rules(spark, folder), match)
 
 
-def stream_checkpoint_resume(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
-    """Alerts of a live job stopped and resumed from its checkpoint.
-
-    Offsets and open windows are restored from the checkpoint, so the union of
-    the outputs before and after a restart is the uninterrupted output.
-    """
-    return stream_window_alerts(spark, folder, prefix)
+def stream_checkpoint_resume(spark: SparkSession, folder: str, prefix: str = "campus",
+                             base: str | None = None) -> DataFrame:
+    """Window alerts of a live job that is stopped after a micro-batch and started again from its checkpoint."""
+    base = base or run_folder(spark, "resumed")
+    stored_readings(spark, folder, prefix, base, stop_early=True)
+    readings = stored_readings(spark, folder, prefix, base)
+    return A.window_rule_join(replayed_windows(readings), window_rules(spark, folder))
 
 
 def stream_late_data(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
     """Readings the 10-second watermark discards from windows, with their lateness."""
-    return dropped_readings(site_readings(spark, folder, prefix))
+    return dropped_readings(stored_readings(spark, folder, prefix))
 
 
-def stream_fanout(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
+def stream_fanout(spark: SparkSession, folder: str, prefix: str = "campus", base: str | None = None) -> DataFrame:
     """Window alerts delivered to two outputs: an alert log table and the alerts topic.
 
-    The topic output is a message table (``topic``, JSON ``value``) that keeps
-    the alert columns beside each message, so both outputs can be compared.
-    The alerts are computed once: the topic output is encoded from the written
-    log rather than by re-running the window job.
+    The alerts are computed once, into the log; a live stream publishes the
+    rows of the log to the topic table, whose messages keep the alert columns.
     """
-    alerts = stream_window_alerts(spark, folder, prefix)
-    base = run_folder(spark, "fanout")
-    alerts.write.mode("errorifexists").parquet(f"{base}/log")
-    messages = spark.read.parquet(f"{base}/log").select(F.lit(f"{prefix}_alerts").alias("topic"), window_alert_payload().alias("value"),
-                             *A.WINDOW_ALERT_COLUMNS)
-    messages.write.mode("errorifexists").partitionBy("topic").parquet(f"{base}/topic")
-    log = spark.read.parquet(f"{base}/log").select(F.lit("log").alias("output"), *A.WINDOW_ALERT_COLUMNS)
-    topic = spark.read.parquet(f"{base}/topic").select(F.lit("topic").alias("output"), *A.WINDOW_ALERT_COLUMNS)
-    return log.unionByName(topic)
+    base = base or run_folder(spark, "fanout")
+    stream_window_alerts(spark, folder, prefix).write.mode("errorifexists").parquet(f"{base}/log")
+    log = spark.read.parquet(f"{base}/log")
+    _run(publish_alert_log(spark, f"{base}/log", log.schema, TableSink(f"{base}/topic"), f"{base}/chk", prefix,
+                           S.AVAILABLE_NOW))
+    topic = spark.read.schema(S.window_alert_message_stream(log, prefix, with_fields=True).schema).parquet(f"{base}/topic")
+    return log.select(F.lit("log").alias("output"), *A.WINDOW_ALERT_COLUMNS).unionByName(
+        topic.select(F.lit("topic").alias("output"), *A.WINDOW_ALERT_COLUMNS))
 
 
 # --- streams run for real -----------------------------------------------------
@@ -155,13 +168,13 @@ def stream_latest_per_feed(spark: SparkSession, folder: str, prefix: str = "camp
         "feed", "rank", "topic", "partition", "offset", "arrival", "payload")
 
 
-def stream_monitor(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
-    """Status row of the running monitor: feed counts and distinct sensors."""
-    counts = stream_feed_counts(spark, folder, prefix)
-    sensors = stream_distinct_sensors(spark, folder, prefix)
-    wide = counts.groupBy().pivot("feed", FEEDS).agg(F.first("messages"))
-    return wide.join(sensors, how="inner", on=F.lit(True)).select(
-        *[F.coalesce(F.col(f), F.lit(0)).cast("long").alias(f) for f in FEEDS], "sensors")
+def stream_monitor(spark: SparkSession, folder: str, prefix: str = "campus", base: str | None = None) -> DataFrame:
+    """Status row of the running monitor, from the tables that also hold its latest-N views."""
+    base = base or run_folder(spark, "monitor")
+    for query in start_monitor(spark, _site_stream(spark, folder), base, prefix, checkpoint=f"{base}/chk",
+                               trigger=S.AVAILABLE_NOW):
+        _run(query)
+    return S.status_view(spark.read.parquet(f"{base}/latest"), spark.read.parquet(f"{base}/sensors"))
 
 
 # --- sinks --------------------------------------------------------------------
@@ -189,4 +202,4 @@ def alert_archive(spark: SparkSession, folder: str, prefix: str = "campus") -> D
 
 def late_rows_per_batch(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
     """Readings the watermark drops in each 30-second micro-batch of a live job."""
-    return dropped_per_batch(site_readings(spark, folder, prefix))
+    return dropped_per_batch(stored_readings(spark, folder, prefix))

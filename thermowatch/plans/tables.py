@@ -19,23 +19,20 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def idle_cores(table: DataFrame) -> int:
+    """All cores of the cluster if at least half of them would idle for want of file splits, else 0."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return cores if 2 * table.rdd.getNumPartitions() <= cores else 0
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an under-split input over the cluster's cores.
+    """Deal an input of few file splits round-robin to all cores.
 
-    Decoding JSON is CPU-bound.  A large landed table arrives in many file
-    splits and is left alone (no shuffle); a table that yields fewer splits
-    than the cluster has cores (a few large row groups) is dealt round-robin
-    to all cores first, which costs a shuffle of a small input only.
+    Decoding JSON is CPU-bound, and worth this shuffle when most cores would
+    otherwise idle.  Tables with more splits are read as they are.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (a remote client) read the table as split.
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
+    cores = idle_cores(df)
+    return df.repartition(cores) if cores else df
 
 
 def sensor_messages(spark: SparkSession, folder: str) -> DataFrame:

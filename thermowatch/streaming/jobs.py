@@ -20,6 +20,8 @@ resumes its offsets and open windows exactly where it left off.
 from __future__ import annotations
 
 import json
+from base64 import b64decode, b64encode
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -32,7 +34,7 @@ from thermowatch.functions.json_fields import display_text
 from thermowatch.operators import alerts as A
 from thermowatch.operators.decode import decode_reading_payloads, decode_readings
 from thermowatch.operators.encode import reading_alert_payload, window_alert_payload
-from thermowatch.operators.monitor import classify_feed, format_snapshot
+from thermowatch.operators.monitor import FEEDS, classify_feed, format_snapshot
 from thermowatch.operators.windows import exact_mean
 from thermowatch.sources.messages import READINGS_SUFFIX, site_prefix
 from thermowatch.sources.sinks import KafkaSink, TableSink
@@ -109,9 +111,13 @@ def site_window_alert_stream(messages: DataFrame, rules: DataFrame, length: str
                          window_alert_payload().alias("value"))
 
 
-def window_alert_message_stream(alerts: DataFrame, prefix: str = "campus") -> DataFrame:
-    """Alert rows as messages of ``{prefix}_alerts``, stamped per micro-batch."""
-    return alerts.select(F.lit(f"{prefix}_alerts").alias("topic"), window_alert_payload().alias("value"))
+def window_alert_message_stream(alerts: DataFrame, prefix: str = "campus", with_fields: bool = False) -> DataFrame:
+    """Alert rows as messages of ``{prefix}_alerts``, stamped per micro-batch.
+
+    ``with_fields`` keeps the alert columns beside each message, for a table.
+    """
+    return alerts.select(F.lit(f"{prefix}_alerts").alias("topic"), window_alert_payload().alias("value"),
+                         *(A.WINDOW_ALERT_COLUMNS if with_fields else []))
 
 
 # --- reading alerts ---------------------------------------------------------
@@ -166,85 +172,94 @@ def new_sensor_stream(messages: DataFrame, prefix: str = "campus") -> DataFrame:
     return local.dropDuplicates(["sensor_id"])
 
 
-LATEST_SCHEMA = ("feed string, version long, rank int, topic string, partition int, offset long, "
-                 "arrival timestamp, payload string, raw_b64 string")
-_STATE_SCHEMA = "version long, rows string"
+_MESSAGE = ["topic", "partition", "offset", "arrival", "value"]
+_MESSAGE_SCHEMA = "topic string, partition int, offset long, arrival timestamp, value binary"
+LATEST_SCHEMA = f"feed string, version long, messages long, rank int, {_MESSAGE_SCHEMA}"
+_STATE_SCHEMA = "version long, messages long, rows string"
 _ORDER = ["arrival", "partition", "offset"]
 
 
-def _latest_updater(n: int):
-    cols = ["topic", "partition", "offset", "arrival", "payload", "raw_b64"]
+def _to_state(top: pd.DataFrame) -> str:
+    """Messages as JSON text, with exact times and bytes."""
+    micros = top["arrival"].astype("datetime64[us, UTC]").astype("int64")
+    values = [None if v is None else b64encode(v).decode() for v in top["value"]]
+    return json.dumps([top["topic"].tolist(), top["partition"].tolist(), top["offset"].tolist(), micros.tolist(), values])
+
 
+def _from_state(rows: str) -> pd.DataFrame:
+    old = pd.DataFrame(dict(zip(_MESSAGE, json.loads(rows))), columns=_MESSAGE)
+    old["arrival"] = pd.to_datetime(old["arrival"], unit="us", utc=True)
+    old["value"] = pd.Series([None if v is None else b64decode(v) for v in old["value"]], dtype=object)
+    return old
+
+
+def _latest_updater(n: int):
     def update(key, batches, state):
-        new = pd.concat(list(batches), ignore_index=True)[cols]
-        if state.exists:
-            version, rows = state.get
-            stored = json.loads(rows)  # keeps text that looks like a number as text
-            old = pd.DataFrame(stored["data"], columns=stored["columns"])
-            if len(old):
-                old["arrival"] = pd.to_datetime(old["arrival"], unit="us", utc=True)
-            new = pd.concat([old[cols], new], ignore_index=True) if len(old) else new
-        else:
-            version = 0
+        new = pd.concat(list(batches), ignore_index=True)
         new["arrival"] = pd.to_datetime(new["arrival"], utc=True)
-        top = new.sort_values(_ORDER, ascending=False, kind="mergesort").head(n).reset_index(drop=True)
-        version += 1
-        keep = top.copy()
-        keep["arrival"] = keep["arrival"].astype("int64") // 1000
-        state.update((version, keep.to_json(orient="split", index=False)))
-        out = top.assign(feed=key[0], version=version, rank=range(1, len(top) + 1))
-        yield out[["feed", "version", "rank", "topic", "partition", "offset", "arrival", "payload", "raw_b64"]]
+        version, messages, rows = state.get if state.exists else (0, 0, None)
+        version, messages = version + 1, messages + int(new["messages"].sum())
+        known = [new[_MESSAGE]] if rows is None else [_from_state(rows), new[_MESSAGE]]
+        top = (pd.concat(known, ignore_index=True).sort_values(_ORDER, ascending=False, kind="mergesort")
+               .head(n).reset_index(drop=True))
+        state.update((version, messages, _to_state(top)))
+        out = top.assign(feed=key[0], version=version, messages=messages, rank=range(1, len(top) + 1))
+        yield out[["feed", "version", "messages", "rank", *_MESSAGE]]
 
     return update
 
 
-_LOCAL_SCHEMA = ("feed string, topic string, partition int, offset long, arrival timestamp, payload string, "
-                 "raw_b64 string")
-
-
 def _top_n_in_partition(n: int):
     def top(batches):
-        keep = None
+        keep, seen = None, Counter()
         for pdf in batches:
+            seen.update(pdf["feed"])
             keep = pdf if keep is None else pd.concat([keep, pdf], ignore_index=True)
             keep = (keep.sort_values(_ORDER, ascending=False, kind="mergesort")
                     .groupby("feed", sort=False, group_keys=False).head(n))
         if keep is not None and len(keep):
-            yield keep
+            first = ~keep["feed"].duplicated()  # carries the feed's count
+            yield keep.assign(messages=keep["feed"].map(seen).where(first, 0).astype("int64"))
 
     return top
 
 
 def latest_per_feed_stream(messages: DataFrame, prefix: str = "campus", n: int = 15) -> DataFrame:
-    """Versioned latest-N view per feed with bounded state.
+    """Versioned latest-N view and message count per feed, with bounded state.
 
     After each micro-batch that brings messages of a feed, the feed's view is
-    re-emitted with the next version; readers keep the highest version per
-    feed.  Each input partition first keeps only its newest ``n`` messages per
-    feed, so the busiest feed sends at most ``n`` rows per partition to the
-    stateful step, and state holds at most ``n`` rows per feed however long
-    the stream runs.
+    re-emitted with the next version and the number of ``messages`` so far;
+    readers keep the highest version per feed.  Each input partition first
+    keeps only its newest ``n`` messages per feed, so the busiest feed sends at
+    most ``n`` rows per partition to the stateful step, and state holds at most
+    ``n`` rows per feed however long the stream runs.
     """
     classified = classify_feed(messages, prefix).select(
-        "feed", "topic", "partition", "offset", F.col("timestamp").alias("arrival"),
-        display_text(F.col("value")).alias("payload"), F.base64(F.col("value")).alias("raw_b64"))
-    local = classified.mapInPandas(_top_n_in_partition(n), _LOCAL_SCHEMA)
+        "feed", "topic", "partition", "offset", F.col("timestamp").alias("arrival"), "value")
+    local = classified.mapInPandas(_top_n_in_partition(n), f"feed string, {_MESSAGE_SCHEMA}, messages long")
     return local.groupBy("feed").applyInPandasWithState(
         _latest_updater(n), LATEST_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
+def newest_version(versions: DataFrame) -> DataFrame:
+    """Rows of each feed's newest view."""
+    top = versions.groupBy("feed").agg(F.max("version").alias("version"))
+    return versions.join(F.broadcast(top), on=["feed", "version"])  # at most one row per feed
+
+
 def latest_view(versions: DataFrame) -> DataFrame:
     """Current latest-N view from the versioned rows a stream appended."""
-    top = versions.groupBy("feed").agg(F.max("version").alias("version"))
-    return versions.join(top, on=["feed", "version"], how="inner").drop("version", "raw_b64")
+    return newest_version(versions).select("feed", "rank", "topic", "partition", "offset", "arrival",
+                                           display_text(F.col("value")).alias("payload"))
 
 
 def snapshot_view(versions: DataFrame) -> DataFrame:
-    """The monitoring snapshot (decoded, flagged, formatted) of the current latest-N view.
+    """The monitoring snapshot (decoded, flagged, formatted) of the current latest-N view."""
+    return format_snapshot(newest_version(versions).withColumn("payload", display_text(F.col("value"))))
 
-    The view keeps each message's raw bytes, so decoding matches the batch
-    snapshot exactly, invalid UTF-8 included.
-    """
-    top = versions.groupBy("feed").agg(F.max("version").alias("version"))
-    latest = versions.join(top, on=["feed", "version"], how="inner")
-    return format_snapshot(latest.withColumn("value", F.unbase64(F.col("raw_b64"))))
+
+def status_view(versions: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Status row of a running monitor: messages of each feed so far, and distinct sensors."""
+    counts = versions.agg(*[F.coalesce(F.max(F.when(F.col("feed") == f, F.col("messages"))), F.lit(0)).alias(f)
+                            for f in FEEDS])
+    return counts.join(sensors.agg(F.count_distinct("sensor_id").alias("sensors")))

@@ -17,6 +17,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from thermowatch.functions.json_fields import display_text
 from thermowatch.session import checkpoint_root, ensure_utc
@@ -84,9 +85,9 @@ def start_window_alert_fanout(spark: SparkSession, messages: DataFrame, rules_pa
                               trigger: str = "30 seconds") -> list[StreamingQuery]:
     """Window alerts delivered to an alert log table and to the alerts topic.
 
-    One native-sink query per output, each with its own checkpoint, so each
-    output is written exactly once per micro-batch (at least once for Kafka);
-    an empty micro-batch writes nothing.
+    One query keeps the windows and writes the log; a second one reads the log
+    and publishes each new row, so both outputs hold the same alerts however
+    the input was cut into micro-batches, also after a restart.
     """
     ensure_utc(spark)
     base = checkpoint or default_checkpoint(spark, "window-alert-fanout", prefix)
@@ -94,8 +95,17 @@ def start_window_alert_fanout(spark: SparkSession, messages: DataFrame, rules_pa
     alerts = S.window_alert_stream(messages, rules, prefix)
     log_rows = alerts.withColumn("emitted_at", F.current_timestamp())
     q_log = S.start(log_rows, TableSink(log.path, ()), f"{base}/log", trigger)
-    q_topic = S.start(S.window_alert_message_stream(alerts, prefix), topic_sink, f"{base}/topic", trigger)
-    return [q_log, q_topic]
+    if trigger == S.AVAILABLE_NOW:
+        q_log.awaitTermination()
+    return [q_log, publish_alert_log(spark, log.path, log_rows.schema, topic_sink, f"{base}/topic", prefix, trigger)]
+
+
+def publish_alert_log(spark: SparkSession, path: str, schema: StructType, sink, checkpoint: str,
+                      prefix: str = "campus", trigger: str = "30 seconds") -> StreamingQuery:
+    """Publish every row once that is added to a table of window alerts."""
+    alerts = spark.readStream.schema(schema).parquet(path)
+    messages = S.window_alert_message_stream(alerts, prefix, with_fields=isinstance(sink, TableSink))
+    return S.start(messages, sink, checkpoint, trigger)
 
 
 def start_reading_alerts(spark: SparkSession, messages: DataFrame, rules_path: str | None, sink,
@@ -131,16 +141,13 @@ def start_monitor(spark: SparkSession, messages: DataFrame, out: str, prefix: st
     """Running monitor of a site: feed counts, distinct sensors and latest-N views.
 
     ``out`` receives two tables: ``sensors`` (each sensor once) and ``latest``
-    (versioned latest-N rows, see ``jobs.latest_view``).  The running counts
-    are the session's in-memory table ``feed_counts_{prefix}``.
+    (versioned latest-N rows with the feed's message count).  Read them with
+    ``jobs.latest_view``, ``jobs.snapshot_view`` and ``jobs.status_view``.
     """
     ensure_utc(spark)
     base = checkpoint or default_checkpoint(spark, "monitor", prefix)
-    counts = S.feed_count_stream(messages, prefix)
-    q_counts = S.start(counts, S.MemorySink(f"feed_counts_{prefix}"), f"{base}/counts", trigger, "complete")
     q_sensors = S.start(S.new_sensor_stream(messages, prefix), TableSink(f"{out}/sensors", ()),
                         f"{base}/sensors", trigger)
     q_latest = S.start(S.latest_per_feed_stream(messages, prefix, n), TableSink(f"{out}/latest", ()),
                        f"{base}/latest", trigger)
-    return [q_counts, q_sensors, q_latest]
-
+    return [q_sensors, q_latest]

@@ -13,13 +13,12 @@ three uses: auditing how much data a watermark setting discards, replaying
 history with exactly the live job's output, and checking a live job against
 it.  Batches are the non-empty trigger slots of arrival time, epoch-aligned.
 
-Plan: readings are reduced to partial sums per (arrival slot, pane) with a
-map-side combine; the per-slot watermark table has one row per non-empty
-slot, so it grows with the time span covered, not with data volume.  It is
-the output of a shuffle, so adaptive execution measures its real size and
-broadcasts it only when it is small, keeping a shuffle join otherwise; no
-extra pass over the readings is spent on sizing it.  Windows are assembled
-from the pane sums.
+Plan: one row per non-empty slot holds its largest event time.  Running maxima
+are taken within each day, and a table with one row per day carries them over,
+so no task orders more than a day of slots.  Readings are reduced to partial
+sums per (slot, pane) in each task, and these cells, not the readings, meet
+the slots' cut-offs.  The readings are read twice; give a table of decoded
+readings rather than raw messages.
 """
 
 from __future__ import annotations
@@ -29,32 +28,37 @@ from pyspark.sql import functions as F
 
 from thermowatch.operators.windows import _seconds, mean_of, merge_sums, pane_index, partial_sums
 
-def _slot(ts: Column, trigger_s: int) -> Column:
-    return pane_index(ts, trigger_s)
+#: Seconds of arrival time whose slots are ordered by one task.
+DAY_S = 86_400
 
 
-def _watermarks(per_slot: DataFrame, delay_s: int) -> DataFrame:
-    """Order slots and derive the watermark after each and the late cut-off in force."""
-    order = Window.orderBy("slot")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marks = (per_slot
-             .withColumn("max_event_time", F.max("slot_max").over(running))
-             .withColumn("watermark", F.col("max_event_time") - F.expr(f"INTERVAL {delay_s} SECONDS"))
-             .withColumn("late_cutoff", F.lag("watermark", 2).over(order)))
-    return marks.select("slot", "watermark", "late_cutoff")
+def _slot(ts: Column, trigger_s: int) -> Column:
+    return pane_index(ts, trigger_s)
 
 
 def slot_watermarks(readings: DataFrame, trigger_s: int = 30, delay_s: int = 10) -> DataFrame:
-    """One row per non-empty arrival slot: its watermarks.
+    """One row per non-empty arrival slot: the watermark in force for its late rows, and the last of all.
 
-    ``watermark`` is the watermark after the slot; ``late_cutoff`` the one in
-    force for late rows of the slot (two slots back), null for the first two.
-    The running maximum is a window over the slot table, which holds one row
-    per trigger interval that saw any message.
+    ``late_cutoff`` is the watermark after the slot two before, null for the
+    first two; ``final_wm`` the watermark after the latest slot.
     """
-    per_slot = (readings.groupBy(_slot(F.col("arrival"), trigger_s).alias("slot"))
-                .agg(F.max("event_time").alias("slot_max")))
-    return _watermarks(per_slot, delay_s)
+    slots = (readings.groupBy(_slot(F.col("arrival"), trigger_s).alias("slot")).agg(F.max("event_time").alias("top"))
+             .withColumn("day", F.floor(F.col("slot") * trigger_s / DAY_S)))
+    order = Window.partitionBy("day").orderBy("slot")
+    ranked = slots.withColumns({
+        "rank": F.row_number().over(order),
+        "last": F.lead("slot").over(order).isNull(),
+        "earlier": F.max("top").over(order.rowsBetween(Window.unboundedPreceding, -2))})
+    days = ranked.groupBy("day").agg(F.max("top").alias("day_top"), F.max(F.when(~F.col("last"), F.col("top"))).alias("but_last"))
+    by_day = Window.orderBy("day")  # one row per day
+    before = F.max("day_top").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    long_before = F.max("day_top").over(by_day.rowsBetween(Window.unboundedPreceding, -2))
+    days = days.select("day", before.alias("before"), F.greatest(long_before, F.lag("but_last").over(by_day)).alias("but_one"),
+                       F.max("day_top").over(Window.partitionBy()).alias("final"))
+    delay = F.expr(f"INTERVAL {delay_s} SECONDS")
+    carried = F.when(F.col("rank") == 1, F.col("but_one")).otherwise(F.col("before"))
+    return ranked.join(days, "day").select(
+        "slot", (F.greatest("earlier", carried) - delay).alias("late_cutoff"), (F.col("final") - delay).alias("final_wm"))
 
 
 def replayed_windows(readings: DataFrame, length="60 seconds", slide="30 seconds",
@@ -63,30 +67,16 @@ def replayed_windows(readings: DataFrame, length="60 seconds", slide="30 seconds
 
     ``readings`` are decoded readings of one topic with ``arrival``; rows with a
     null event time take part in batching but in no window.
-
-    The readings are read once, into one row per (arrival slot, pane) holding
-    the partial sums and the largest event time of that cell.  Window
-    functions over this small cell table, ordered by slot, give each cell its
-    slot's rank, the late cut-off (the largest event time of all cells at
-    least two ranks back, minus the delay) and the final watermark, so no join
-    or second pass is needed.
     """
     length_s, slide_s, trigger_s, delay_s = map(_seconds, (length, slide, trigger, delay))
     if length_s % slide_s:
         raise ValueError("window length must be a multiple of the slide")
     span = length_s // slide_s
-    delay_iv = F.expr(f"INTERVAL {delay_s} SECONDS")
-    cells = (readings
-             .select(_slot(F.col("arrival"), trigger_s).alias("slot"), "temperature", "humidity", "event_time",
+    cells = (readings.where(F.col("event_time").isNotNull())
+             .select(_slot(F.col("arrival"), trigger_s).alias("slot"), "temperature", "humidity",
                      pane_index(F.col("event_time"), slide_s).alias("pane"))
-             .groupBy("slot", "pane").agg(*partial_sums(), F.max("event_time").alias("cell_max")))
-    ranked = cells.withColumn("k", F.dense_rank().over(Window.orderBy("slot")))
-    two_back = Window.orderBy("k").rangeBetween(Window.unboundedPreceding, -2)
-    marked = ranked.withColumns({
-        "late_cutoff": F.max("cell_max").over(two_back) - delay_iv,
-        "final_wm": F.max("cell_max").over(Window.partitionBy()) - delay_iv,
-    })
-    panes = marked.where(F.col("pane").isNotNull())
+             .groupBy("slot", "pane").agg(*partial_sums()))
+    panes = cells.join(slot_watermarks(readings, trigger_s, delay_s), "slot")
     wins = panes.withColumn("wpane", F.explode(F.sequence(F.col("pane") - (span - 1), F.col("pane"))))
     end_us = F.col("wpane") * F.lit(slide_s * 1_000_000) + F.lit(length_s * 1_000_000)
     kept = wins.where(F.col("late_cutoff").isNull() | (end_us > F.unix_micros(F.col("late_cutoff"))))
