@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 #: Text bytes handed to one call of a text function; a longer single text is handed over alone.
@@ -48,6 +48,12 @@ def chunks(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.Record
         at = to
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Lower the session's limit of rows per Arrow batch to BATCH_ROWS if it is higher."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
+
+
 def add_text_columns(df: DataFrame, text_col: str, outputs: str, start: Callable[[], Callable],
                      limit: int = CHUNK_BYTES) -> DataFrame:
     """Add the columns ``outputs`` (a DDL string) computed from a text column.
@@ -57,9 +63,7 @@ def add_text_columns(df: DataFrame, text_col: str, outputs: str, start: Callable
     name of an output is replaced by it; all other columns are kept.  Lowers
     the session's limit of rows per Arrow batch to BATCH_ROWS if it is higher.
     """
-    conf = df.sparkSession.conf
-    if not 0 < int(conf.get(BATCH_SETTING)) <= BATCH_ROWS:
-        conf.set(BATCH_SETTING, BATCH_ROWS)
+    keep_batches_small(df.sparkSession)
     added = StructType.fromDDL(outputs)
     names = set(added.names)
     schema = StructType([f for f in df.schema if f.name not in names] + list(added))

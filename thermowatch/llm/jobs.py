@@ -91,6 +91,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Number of unigram tokens of every document."""
-    vocabulary = token_counts.read_vocabulary(bpe.tokenizer_file("piece_bpe_32k.model"))
-    return token_counts.count_tokens(table(spark, folder, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    """Number of unigram tokens of every document, with piece probabilities learned from all of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    vocabulary = token_counts.learn_vocabulary(docs, bpe.tokenizer_file("piece_bpe_32k.model"))
+    return token_counts.count_tokens(docs, vocabulary).drop("text")

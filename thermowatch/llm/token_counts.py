@@ -5,8 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from thermowatch.llm.batches import add_text_columns
+from thermowatch.llm.batches import CHUNK_BYTES, add_text_columns, chunks, keep_batches_small
 
 #: Stands for a space in unigram vocabularies.
 SPACE_MARK = "▁"
@@ -130,12 +131,48 @@ class PieceCounter:
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
-    """Pieces and scores of a SentencePiece model file, in id order."""
+    """Pieces and scores of a SentencePiece model file, in id order.
+
+    Only the scores of unigram models are log-probabilities; those of BPE
+    models rank merges, and ``learn_vocabulary`` replaces them.
+    """
     import sentencepiece
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
 
 
+def learn_vocabulary(df: DataFrame, path: str, text_col: str = "text") -> list[tuple[str, float]]:
+    """Pieces of a SentencePiece model file of any type, with log-probabilities learned from all texts.
+
+    A piece is as probable as its share of the pieces that the model itself
+    cuts the texts into; each counts once more than found, so that none is
+    impossible.  Control, unknown and byte pieces stand for no text and are
+    left out.
+    """
+    import sentencepiece
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    packed, size = model.serialized_model_proto(), model.get_piece_size()
+
+    def tally(batches):
+        import sentencepiece
+        encoder, counts = sentencepiece.SentencePieceProcessor(model_proto=packed), np.zeros(size, np.int64)
+        for batch in batches:
+            for part in chunks(batch, text_col, CHUNK_BYTES):
+                texts = [t for t in part.column(text_col).to_pylist() if t]
+                for ids in encoder.encode(texts, num_threads=1):
+                    np.add.at(counts, ids, 1)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["piece", "n"])
+
+    keep_batches_small(df.sparkSession)
+    rows = df.select(text_col).mapInArrow(tally, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+    found = {r["piece"]: r["n"] for r in rows}
+    counts = {i: found.get(i, 0) + 1 for i in range(size)
+              if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))}
+    total = sum(counts.values())
+    return [(model.id_to_piece(i), float(np.log(n / total))) for i, n in counts.items()]
+
+
 def count_tokens(df: DataFrame, vocabulary: list[tuple[str, float]], text_col: str = "text") -> DataFrame:
     """Add ``n_tokens`` (long), the number of unigram tokens of each whole text.
 
