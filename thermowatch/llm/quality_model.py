@@ -40,10 +40,14 @@ class BoostedTrees:
     """Trees of equal depth, each an array of split features, thresholds and leaf values."""
 
     def __init__(self, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 3, rate: float = 0.2,
-                 least_weight: float = 2.0, penalty: float = 1.0):
-        """Boost the logistic loss of 0/1 labels; splits come from histograms of BINS bins per feature."""
+                 least_weight: float = 2.0, penalty: float = 1.0, weights: np.ndarray | None = None):
+        """Boost the logistic loss of 0/1 labels; splits come from histograms of BINS bins per feature.
+
+        A row counts as many times as ``weights`` says, once by default.
+        """
         self.depth = depth
-        mean = np.clip(labels.mean() if len(labels) else 0.5, 0.01, 0.99)
+        weights = np.ones(len(labels)) if weights is None else weights
+        mean = np.clip(np.average(labels, weights=weights) if len(labels) else 0.5, 0.01, 0.99)
         self.start = float(np.log(mean / (1 - mean)))
         self.features = np.zeros((0, 2 ** depth - 1), np.int64)
         self.thresholds, self.leaves = np.zeros((0, 2 ** depth - 1)), np.zeros((0, 2 ** depth))
@@ -55,7 +59,7 @@ class BoostedTrees:
         features, thresholds, leaves = [], [], []
         for _ in range(trees):
             chance = 1 / (1 + np.exp(-margin))
-            slope, curve = labels - chance, chance * (1 - chance)
+            slope, curve = weights * (labels - chance), weights * chance * (1 - chance)
             node = np.zeros(len(labels), np.int64)
             split_on, split_at = [], []
             for level in range(depth):
@@ -100,16 +104,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_label: int = 5000, id_co
                 text_col: str = "text", label_col: str = "quality") -> BoostedTrees:
     """Learn from up to ``per_label`` whole texts of each of the labels 0 and 1.
 
-    Each row counts alike, so scores lean towards the rarer label when the
-    larger one is cut to the limit.
+    All labels are counted, and the rows of a label that is cut to the limit
+    weigh as much more as it was cut.  So scores follow the true share of each
+    label and don't shift as the data grow.
     """
-    sample = labelled_sample(labels.where(F.col(label_col).isin(0, 1)), per_label, id_col, label_col)
+    labels = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    cut = {r[label_col]: max(1.0, r["count"] / per_label) for r in labels.groupBy(label_col).count().collect()}
+    sample = labelled_sample(labels, per_label, id_col, label_col)
     rows = docs.select(id_col, text_col).join(F.broadcast(sample), id_col)
     found = add_text_columns(rows, text_col, "statistics binary", lambda: lambda texts: [
         pa.array([s.tobytes() for s in statistics(texts)], pa.binary())])
     found = found.select(id_col, label_col, "statistics").orderBy(id_col).collect()
     data = np.frombuffer(b"".join(r["statistics"] for r in found)).reshape(len(found) or 1, -1)[:len(found)]
-    return BoostedTrees(data, np.array([r[label_col] for r in found], float))
+    weights = np.array([cut[r[label_col]] for r in found], float)
+    return BoostedTrees(data, np.array([r[label_col] for r in found], float),
+                        weights=weights * len(found) / max(1.0, weights.sum()))
 
 
 def score_quality(docs: DataFrame, model: BoostedTrees, text_col: str = "text", threshold: float = 0.3) -> DataFrame:
