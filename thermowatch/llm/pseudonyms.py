@@ -106,20 +106,26 @@ def ip_address(feistel: Feistel, text: str) -> str | None:
 
 
 def date(feistel: Feistel, text: str) -> str | None:
-    """A calendar date from 1900 to 2099: year first, or day.month.year, or month/day/year."""
-    a, b, c = re.split(r"[-./]", text)
-    try:
-        day = dt.date(int(a), int(b), int(c)) if len(a) == 4 else \
-            dt.date(int(c), int(a), int(b)) if "/" in text else dt.date(int(c), int(b), int(a))
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    span = (LAST_DAY - FIRST_DAY).days + 1
-    day = FIRST_DAY + dt.timedelta(feistel.permute((day - FIRST_DAY).days, span, "date"))
-    if len(a) == 4:
-        return f"{day:%Y}{text[4]}{day:%m}{text[4]}{day:%d}"
-    return f"{day:%m/%d/%Y}" if "/" in text else f"{day:%d}{text[-5]}{day:%m}{text[-5]}{day:%Y}"
+    """A calendar date from 1900 to 2099: year first, or day.month.year, or month/day/year.
+
+    With slashes it is day/month/year if month/day/year is no valid date.  The
+    order of the parts stays, and so does whether small numbers begin with 0.
+    """
+    parts = re.split(r"[-./]", text)
+    orders = ["ymd"] if len(parts[0]) == 4 else ["mdy", "dmy"] if "/" in text else ["dmy"]
+    for order in orders:
+        y, m, d = (int(parts[order.index(c)]) for c in "ymd")
+        try:
+            day = dt.date(y, m, d)
+        except ValueError:
+            continue
+        if not FIRST_DAY <= day <= LAST_DAY:
+            return None
+        span = (LAST_DAY - FIRST_DAY).days + 1
+        day = FIRST_DAY + dt.timedelta(feistel.permute((day - FIRST_DAY).days, span, "date"))
+        made = {"y": day.year, "m": day.month, "d": day.day}
+        return re.search(r"[-./]", text)[0].join(f"{made[c]:0{len(p)}d}" for c, p in zip(order, parts))
+    return None
 
 
 def social_security(feistel: Feistel, text: str) -> str | None:
@@ -161,7 +167,7 @@ KINDS: list[tuple[re.Pattern, re.Pattern, Callable[[Feistel, str], str | None]]]
         ("[=:]", r"\b(?i:password|passwd|pwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.~-]{8,512}", secret),
         ("[0-9]", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", iban),
         ("[0-9]", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", ip_address),
-        ("[0-9]", r"(?<![\d./-])(?:\d{4}([-./])\d\d\1\d\d|\d\d([-.])\d\d\2\d{4}|\d\d/\d\d/\d{4})(?![-./]?\d)", date),
+        ("[0-9]", r"(?<![\d./-])(?:\d{4}([-./])\d\d?\1\d\d?|\d\d?([-./])\d\d?\2\d{4})(?![-./]?\d)", date),
         ("[0-9]", r"(?<![\d-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!-?\d)", card),
         ("[0-9]", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", social_security),
         ("[0-9]", r"(?<![\w+])(?:\+\d{1,3}[ .-]?\(?|\()\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|(?<![\w+])\+\d{9,15}(?!\d)"
