@@ -47,18 +47,18 @@ class Feistel:
 
     def characters(self, text: str, name: str, alphabets: tuple[str, ...] = (digits, ascii_lowercase, ascii_uppercase),
                    ) -> str:
-        """Permute the characters of a text, each within its alphabet; others stay."""
-        places = [(i, a) for i, c in enumerate(text) for a in alphabets if c in a][:64]
-        if not places:
-            return text
-        value, size = 0, 1
-        for i, alphabet in places:
-            value, size = value * len(alphabet) + alphabet.index(text[i]), size * len(alphabet)
-        shape = "".join(a[0] for _, a in places)
-        value, out = self.permute(value, size, f"{name}:{shape}"), list(text)
-        for i, alphabet in reversed(places):
-            value, rest = divmod(value, len(alphabet))
-            out[i] = alphabet[rest]
+        """Permute the characters of a text, each within its alphabet and 64 at a time; others stay."""
+        places, out = [(i, a) for i, c in enumerate(text) for a in alphabets if c in a], list(text)
+        for first in range(0, len(places), 64):
+            part = places[first:first + 64]
+            value, size = 0, 1
+            for i, alphabet in part:
+                value, size = value * len(alphabet) + alphabet.index(text[i]), size * len(alphabet)
+            shape = "".join(a[0] for _, a in part)
+            value = self.permute(value, size, f"{name}{first or ''}:{shape}")
+            for i, alphabet in reversed(part):
+                value, rest = divmod(value, len(alphabet))
+                out[i] = alphabet[rest]
         return "".join(out)
 
 
@@ -162,9 +162,9 @@ def secret(feistel: Feistel, text: str) -> str | None:
 #: What a text must hold to be searched for a kind, how the kind looks, and how its pseudonym is made.
 KINDS: list[tuple[re.Pattern, re.Pattern, Callable[[Feistel, str], str | None]]] = [
     (re.compile(hint), re.compile(pattern), make) for hint, pattern, make in [
-        ("@", r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}\b", email),
+        ("@", r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}\b", email),
         ("AKIA", r"\bAKIA[0-9A-Z]{16}\b", secret),
-        ("[=:]", r"\b(?i:password|passwd|pwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.~-]{8,512}", secret),
+        ("[=:]", r"\b(?i:password|passwd|pwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.~-]{8,}", secret),
         ("[0-9]", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", iban),
         ("[0-9]", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", ip_address),
         ("[0-9]", r"(?<![\d./-])(?:\d{4}([-./])\d\d?\1\d\d?|\d\d?([-./])\d\d?\2\d{4})(?![-./]?\d)", date),
