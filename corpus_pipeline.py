@@ -16,8 +16,14 @@ from thermowatch.llm.tables import saved, small
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the language predicted from the text; texts without a letter go."""
-    predicted = language.predict_language(docs, language.fit_languages(docs))
+    """Set ``lang`` to the language predicted from the text; texts without a letter go.
+
+    If no document names its language, none can be learned and ``lang`` stays as it is.
+    """
+    model = language.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = language.predict_language(docs, model)
     return predicted.where(F.col("lang_pred") != language.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(
         docs.columns)
 
