@@ -11,8 +11,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.llm import bpe, language, mixing, near_duplicates, pseudonyms, quality_model, quality_rules
-from thermowatch.llm import sharding, token_counts, vector_join
+from thermowatch.llm import bpe, centroids, language, mixing, near_duplicates, pseudonyms, quality_model
+from thermowatch.llm import quality_rules, sharding, token_counts, vector_join
 from thermowatch.llm.samples import fold
 from thermowatch.llm.tables import saved
 
@@ -95,3 +95,8 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     vocabulary = token_counts.learn_vocabulary(docs, bpe.tokenizer_file("piece_bpe_32k.model"))
     return token_counts.count_tokens(docs, vocabulary).drop("text")
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in one of 40 clusters after five rounds of exact k-means."""
+    return centroids.cluster_vectors(table(spark, folder, "embeddings"))

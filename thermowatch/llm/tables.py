@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.session import checkpoint_root
@@ -13,13 +13,38 @@ from thermowatch.session import checkpoint_root
 BROADCAST_ROWS = 1_000_000
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder that no other run uses."""
+    return f"{checkpoint_root(spark)}/corpus/{name}-{uuid.uuid4().hex}"
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a frame once and read it back: cuts its lineage and survives lost executors."""
-    path = f"{checkpoint_root(df.sparkSession)}/corpus/{name}-{uuid.uuid4().hex}"
+    return stored(df, new_folder(df.sparkSession, name))
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame to a new folder and read it back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Successive:
+    """A table that each step of a loop replaces: only the newest version stays on disk."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.path = spark, name, None
+
+    def put(self, df: DataFrame) -> DataFrame:
+        """Write the next version, computed from the last one, then remove that one."""
+        last, self.path = self.path, new_folder(self.spark, self.name)
+        df = stored(df, self.path)
+        if last:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(last)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return df
+
+
 def small(df: DataFrame, rows: int) -> DataFrame:
     """Mark a frame of few narrow rows for broadcasting; with more rows Spark joins by shuffling."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
