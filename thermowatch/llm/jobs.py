@@ -11,8 +11,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.llm import bpe, centroids, language, mixing, near_duplicates, pseudonyms, quality_model
-from thermowatch.llm import quality_rules, sharding, token_counts, vector_join
+from thermowatch.llm import bpe, centroids, filter_audit, language, mixing, near_duplicates, pseudonyms
+from thermowatch.llm import quality_model, quality_rules, sharding, token_counts, vector_join
 from thermowatch.llm.samples import fold
 from thermowatch.llm.tables import saved
 
@@ -100,3 +100,8 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding in one of 40 clusters after five rounds of exact k-means."""
     return centroids.cluster_vectors(table(spark, folder, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in every order they could run in, per language."""
+    return filter_audit.audit_filters(spark, f"{folder}/documents.parquet", table(spark, folder, "labels"))

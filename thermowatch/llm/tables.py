@@ -29,6 +29,18 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _location(spark: SparkSession, path: str):
+    """A path and the file system it is in."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage that Spark reads."""
+    folder, storage = _location(spark, path)
+    return storage.exists(folder)
+
+
 class Successive:
     """A table that each step of a loop replaces: only the newest version stays on disk."""
 
@@ -40,8 +52,8 @@ class Successive:
         last, self.path = self.path, new_folder(self.spark, self.name)
         df = stored(df, self.path)
         if last:
-            folder = self.spark._jvm.org.apache.hadoop.fs.Path(last)
-            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+            folder, storage = _location(self.spark, last)
+            storage.delete(folder, True)
         return df
 
 
