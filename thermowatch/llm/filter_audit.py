@@ -30,8 +30,8 @@ from thermowatch.session import ROCKSDB_PROVIDER
 
 #: Files in one micro-batch.
 FILES = 100
-#: Distinct texts whose states are kept together.
-GROUP = 500
+#: Distinct texts whose states are kept together, and such groups that are worth a state store of their own.
+GROUP, STORE = 500, 20
 _CLASS = ["part", "mask", "good", "toxic"]
 _ROW = ["key", "doc_id", *_CLASS, "n", "lowest"]
 _CHANGE = "part string, mask int, good boolean, toxic boolean, change long"
@@ -206,6 +206,8 @@ def audit_filters(spark: SparkSession, path: str, labels: DataFrame, run_folder:
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     schema = spark.read.parquet(path).schema
     pattern = f"{path[:-1]}[{path[-1]}]"  # matches the path itself: a single file is found by pattern only
+    stores = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + groups // STORE)
+    session.conf.set("spark.sql.shuffle.partitions", stores)
     docs = session.readStream.schema(schema).option("maxFilesPerTrigger", files).parquet(pattern)
     query = (count_changes(docs, labels, groups).writeStream.format("parquet").option("path", f"{run_folder}/changes")
              .option("checkpointLocation", f"{run_folder}/checkpoint").trigger(availableNow=True).start())
