@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from thermowatch.llm.tables import exists, new_folder
-from thermowatch.session import ROCKSDB_PROVIDER
 
 #: Files in one micro-batch.
 FILES = 100
@@ -195,15 +194,18 @@ def audit_filters(spark: SparkSession, path: str, labels: DataFrame, run_folder:
     ``good_lost`` and ``toxic_lost`` (removed ones with that label) and ``shapley``
     (removed by its filter, summed over all orders).
 
+    About 100 bytes of state are kept per distinct text, in the executors' heap; a
+    session set to RocksDB state (see ``session.build_session``) keeps them on disk.
+
     A null text counts as empty.  Rows that repeat an id and its text aren't copies
     of each other; a row without an id is never a copy and has none.  If labels
     repeat an id, the largest count.  An empty table gives no rows.
     """
     run_folder = run_folder or new_folder(spark, "filter-audit")
     groups = _state_groups(spark, run_folder, path)
-    session = spark.newSession()  # the settings below are for this stream only
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    session = spark.newSession()  # for a setting of this stream only
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    session.conf.set(provider, spark.conf.get(provider))
     schema = spark.read.parquet(path).schema
     pattern = f"{path[:-1]}[{path[-1]}]"  # matches the path itself: a single file is found by pattern only
     stores = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + groups // STORE)
