@@ -16,8 +16,8 @@ from thermowatch.llm import quality_model, quality_rules, sharding, token_counts
 from thermowatch.llm.samples import fold
 from thermowatch.llm.tables import saved
 
-#: Session setting with the secret key of pseudonyms.
-KEY_SETTING = "spark.thermowatch.pseudonymKey"
+#: Session setting with the key of pseudonyms.  Spark hides settings named "secret" in its logs.
+KEY_SETTING = "spark.thermowatch.pseudonymSecret"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import unicodedata
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache, partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import pyarrow as pa
@@ -25,6 +26,35 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 HEX = digits + "abcdef"
 
 
+#: Finds digits of other scripts than ASCII.
+OTHER_DIGITS = re.compile(r"[^\D0-9]")
+
+
+@lru_cache(100_000)
+def letters_like(letter: str) -> str:
+    """Letters near this one in Unicode with the same case: the alphabet of its script, or a part of it."""
+    kind, width, found = unicodedata.category(letter), 64, ""
+    while len(found) < 20 and width < 1 << 20:
+        width *= 2
+        first = ord(letter) // width * width
+        found = "".join(chr(c) for c in range(first, min(first + width, 0x110000)) if unicodedata.category(chr(c)) == kind)
+    return found
+
+
+def ascii_digits(text: str) -> str:
+    """The text with the digits of every script written as 0-9."""
+    return OTHER_DIGITS.sub(lambda m: str(unicodedata.decimal(m[0])), text)
+
+
+def digits_as_in(text: str, model: str) -> str:
+    """Write the digits 0-9 of a text in the scripts of the model's digits, place by place; the last one goes on."""
+    zeros = [ord(c) - unicodedata.decimal(c) for c in model if c.isdecimal()]
+    if set(zeros) <= {ord("0")}:
+        return text
+    rest = iter(zeros)
+    return "".join(chr(next(rest, zeros[-1]) + int(c)) if c in digits else c for c in text)
+
+
 class Feistel:
     """Permutations of the numbers below any size, one per secret key and format name."""
 
@@ -47,8 +77,12 @@ class Feistel:
 
     def characters(self, text: str, name: str, alphabets: tuple[str, ...] = (digits, ascii_lowercase, ascii_uppercase),
                    ) -> str:
-        """Permute the characters of a text, each within its alphabet and 64 at a time; others stay."""
-        places, out = [(i, a) for i, c in enumerate(text) for a in alphabets if c in a], list(text)
+        """Permute the characters of a text, each within its alphabet and 64 at a time.
+
+        Letters in none of the alphabets have that of their script; signs stay.
+        """
+        own = [next((a for a in alphabets if c in a), letters_like(c) if c.isalpha() else "") for c in text]
+        places, out = [(i, a) for i, a in enumerate(own) if a], list(text)
         for first in range(0, len(places), 64):
             part = places[first:first + 64]
             value, size = 0, 1
@@ -162,9 +196,11 @@ def secret(feistel: Feistel, text: str) -> str | None:
 #: What a text must hold to be searched for a kind, how the kind looks, and how its pseudonym is made.
 KINDS: list[tuple[re.Pattern, re.Pattern, Callable[[Feistel, str], str | None]]] = [
     (re.compile(hint), re.compile(pattern), make) for hint, pattern, make in [
-        ("@", r"(?<![\w.+%-])[\w.+%-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}\b", email),
+        ("@", r"(?<![\w.+%-])[\w.+%-]+@(?:[\w-]{1,63}\.)+[^\W\d_]{2,24}\b", email),
         ("AKIA", r"\bAKIA[0-9A-Z]{16}\b", secret),
-        ("[=:]", r"\b(?i:password|passwd|pwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/.~-]{8,}", secret),
+        # After a colon, short values without a digit are mostly prose.
+        ("[=:]", r"\b(?i:password|passwd|pwd|secret|token|api_?key)[\"']?\s{0,3}(?:=\s{0,3}[\"']?[^\s\"',;<>]+"
+                 r"|:\s{0,3}[\"']?(?:[^\s\"',;<>]{8,}|(?=[^\s\"',;<>]*\d)[^\s\"',;<>]{4,}))", secret),
         ("[0-9]", r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", iban),
         ("[0-9]", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", ip_address),
         ("[0-9]", r"(?<![\d./-])(?:\d{4}([-./])\d\d?\1\d\d?|\d\d?([-./])\d\d?\2\d{4})(?![-./]?\d)", date),
@@ -179,27 +215,31 @@ def pseudonymise_text(feistel: Feistel, text: str | None) -> tuple[str | None, i
     """The text with pseudonyms, and how many values were replaced."""
     found: list[tuple[int, int, str]] = []
     hints: dict[re.Pattern, bool] = {}
-    for hint, pattern, make in KINDS if text else ():
+    plain = ascii_digits(text) if text else ""
+    for hint, pattern, make in KINDS:
         if hint not in hints:
-            hints[hint] = bool(hint.search(text))
-        for match in pattern.finditer(text) if hints[hint] else ():
-            if all(match.end() <= a or match.start() >= b for a, b, _ in found):
+            hints[hint] = bool(hint.search(plain))
+        for match in pattern.finditer(plain) if hints[hint] else ():
+            start, end = match.span()
+            if all(end <= a or start >= b for a, b, _ in found):
                 made = make(feistel, match[0])
                 if made is not None:
-                    found.append((match.start(), match.end(), made))
+                    found.append((start, end, digits_as_in(made, text[start:end])))
     parts, at = [], 0
     for a, b, made in sorted(found):
         parts += [text[at:a], made]
         at = b
-    return ("".join([*parts, text[at:]]) if found else text), len(found)
+    changed = sum(text[a:b] != made for a, b, made in found)
+    return ("".join([*parts, text[at:]]) if found else text), changed
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace personal data in a text column and add ``n_replaced`` (long).
 
     Covers e-mail and IPv4 addresses, card, account, phone and social security
-    numbers, dates, passwords, tokens and access keys.  Numbers that fail their
-    check (digit sums, ranges, calendar) are left alone.  Equal values get
+    numbers, dates, passwords, tokens and access keys, in letters and digits of any
+    script.  Numbers that fail their check (digit sums, ranges, calendar) are left
+    alone.  Equal values get
     equal pseudonyms wherever the same ``key`` is used; keep it secret.  Null
     texts stay null.  An input column ``n_replaced`` is replaced.
     """
