@@ -20,7 +20,7 @@ from thermowatch.llm.components import connected_components, local_roots
 from thermowatch.llm.tables import saved
 
 #: Vectors per pivot, most pivots, and vectors of a cell compared at once.
-CELL, MOST_PIVOTS, BLOCK = 20_000, 1024, 1000
+CELL, MOST_PIVOTS, BLOCK = 1000, 1024, 1000
 
 
 def unit(packed: pa.Array | list) -> np.ndarray:
@@ -105,7 +105,7 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.98, id_col: str = "vec
     ``n_links``, ``component_id`` (smallest id reachable over links) and
     ``kept`` (true for that vector).  Vectors that are null or zero or hold null
     or non-finite components are linked with nothing.  Ids are unique whole
-    numbers.  ``pivots`` defaults to one per 20,000 distinct vectors.
+    numbers.  ``pivots`` defaults to one per 1,000 distinct vectors.
     """
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"),
                              F.col(vector_col).cast("array<double>").alias("vector"))
@@ -120,13 +120,15 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.98, id_col: str = "vec
     placed = saved(distinct.mapInArrow(partial(_assign, chosen, cosine),
                                        "id long, label string, vector binary, copies long, cell long, home boolean"),
                    "cells")
-    sizes = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    sizes = placed.groupBy("label", "cell").agg(F.count("*").alias("n"), F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    compared = sizes.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0
+    sizes = sizes.drop("n")
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
     parts = (placed.join(sizes, ["label", "cell"]).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .withColumn("across", F.col("own") != F.col("other"))
              .withColumn("part", F.xxhash64("label", "cell", F.least("own", "other"), F.greatest("own", "other"))))
-    bins = max(1, placed.count() // BLOCK)
+    bins = max(1, compared // (2 * BLOCK))  # a call holds a few pairs of blocks
     found = saved(parts.select("part", "id", "vector", "copies", "home", "own", "across")
                   .groupBy(F.pmod(F.xxhash64("part"), F.lit(bins)))
                   .applyInArrow(lambda part: _compare(cosine, part), "id long, links long, root long"), "links")
