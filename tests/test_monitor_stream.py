@@ -1,15 +1,18 @@
 """Running monitor and stopped jobs over several micro-batches, against the batch views."""
 
+import os
 import random
 
+import pyarrow.parquet as pq
+
 from builders import at, reading
 from conftest import data_dir
 from thermowatch.operators import monitor as M
 from thermowatch.plans import stream_jobs
 from thermowatch.sources.messages import MESSAGE_SCHEMA, read_message_stream
+from thermowatch.streaming import arrival_windows as W
 from thermowatch.streaming import jobs as S
 from thermowatch.streaming import runner as R
-from thermowatch.streaming.watermark_audit import slot_watermarks
 
 
 def rows(df):
@@ -38,20 +41,33 @@ def test_monitor_equals_batch_views_after_each_restart(spark, scratch):
 
 def test_stopped_job_resumes_from_its_checkpoint(spark, scratch):
     folder = data_dir("sf0.001")
-    resumed = rows(stream_jobs.stream_checkpoint_resume(spark, folder, base=scratch))
-    assert resumed == rows(stream_jobs.stream_window_alerts(spark, folder))
-    before = spark.read.parquet(f"{scratch}/readings").count()
-    assert stream_jobs.stored_readings(spark, folder, base=scratch).count() == before > 0
+    rules = pq.read_table(f"{folder}/alert_rules.parquet")
+    messages = pq.read_table(f"{folder}/sensor_messages.parquet")
+    os.makedirs(f"{scratch}/in/sensor_messages.parquet")
+    pq.write_table(rules, f"{scratch}/in/alert_rules.parquet")
+    step = len(messages) // 4 + 1
+    for i in range(4):  # the topic landed in four files, in order of arrival
+        path = f"{scratch}/in/sensor_messages.parquet/part-{i}.parquet"
+        pq.write_table(messages.slice(i * step, step), path)
+        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+    topic = read_message_stream(spark, f"{scratch}/in/sensor_messages.parquet", 1)
+    early = W.closed_windows(stream_jobs.replay_windows(spark, topic, f"{scratch}/run", stop_early=True)).count()
+    resumed = stream_jobs.stream_checkpoint_resume(spark, f"{scratch}/in", base=f"{scratch}/run")
+    assert rows(resumed) == rows(stream_jobs.stream_window_alerts(spark, folder))
+    assert 0 < early < spark.read.parquet(f"{scratch}/run/windows").where("kind = 'window'").count()
 
 
-def test_late_cutoffs_over_several_days(spark):
+def test_late_cutoffs_over_several_days(spark, scratch):
     draw = random.Random(5)
-    times = [(at(draw.randrange(0, 5 * 86_400, 3600 * 7)), at(draw.randrange(0, 5 * 86_400))) for _ in range(40)]
-    got = slot_watermarks(spark.createDataFrame(times, "arrival timestamp, event_time timestamp"))
-    got = {r.slot: r.cutoff for r in got.selectExpr("slot", "unix_seconds(late_cutoff) as cutoff").collect()}
-    slots = sorted(got)
-    assert len(slots) > 10
+    times = [(draw.randrange(0, 5 * 86_400, 3600 * 7), draw.randrange(0, 5 * 86_400)) for _ in range(40)]
+    landed = [("campus_building_sensors", 0, i, at(arrival), reading(1, event, 20.0, 50.0))
+              for i, (arrival, event) in enumerate(times)]
+    spark.createDataFrame(landed, MESSAGE_SCHEMA).write.parquet(f"{scratch}/in")
+    found = W.late_cutoffs(stream_jobs.replay_windows(spark, read_message_stream(spark, f"{scratch}/in"), f"{scratch}/run"))
+    got = {r.slot: r.cutoff for r in found.selectExpr("slot", "unix_seconds(late_cutoff) as cutoff").collect()}
+    slots = sorted({int(at(arrival).timestamp()) // 30 for arrival, _ in times})
+    assert len(slots) > 10 and set(slots) <= set(got)
     for place, slot in enumerate(slots):
-        seen = [int(event.timestamp()) for arrival, event in times
-                if place >= 2 and arrival.timestamp() // 30 <= slots[place - 2]]
+        seen = [int(at(event).timestamp()) for arrival, event in times
+                if place >= 2 and at(arrival).timestamp() // 30 <= slots[place - 2]]
         assert got[slot] == (max(seen) - 10 if seen else None)

@@ -45,13 +45,6 @@ def test_latest_per_feed_limits_before_shuffle(spark):
     assert p.count("WindowGroupLimit") >= 2
 
 
-def test_watermark_audit_joins_cells_and_never_orders_all_slots(spark):
-    from thermowatch.plans import stream_jobs as SJ
-    p = _plan(SJ.stream_sliding_append(spark, data_dir("sf0.001")))
-    assert "from_json" not in p  # the stream has stored typed readings
-    assert all("day" in line for line in p.splitlines() if " Window [" in line)
-
-
 def test_only_inputs_of_few_splits_are_dealt_out(spark):
     from thermowatch.plans.tables import spread
     cores = spark.sparkContext.defaultParallelism

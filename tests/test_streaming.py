@@ -7,15 +7,19 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from builders import EPOCH, at, iso
 from thermowatch.operators import alerts as A
 from thermowatch.operators import monitor as M
 from thermowatch.operators.decode import decode_readings
+from thermowatch.plans.stream_jobs import replay_windows
 from thermowatch.sources.messages import MESSAGE_SCHEMA, read_message_stream
 from thermowatch.sources.rules import RULE_SCHEMA
 from thermowatch.sources.sinks import TableSink
+from thermowatch.streaming import arrival_windows as W
 from thermowatch.streaming import jobs as S
-from thermowatch.streaming.watermark_audit import dropped_readings, replayed_windows
+from thermowatch.streaming import runner as R
 
 ARROW = pa.schema([("topic", pa.string()), ("partition", pa.int32()), ("offset", pa.int64()),
                    ("timestamp", pa.timestamp("us", tz="UTC")), ("value", pa.binary())])
@@ -62,7 +66,7 @@ def _run_windows(spark, src, base):
     return q
 
 
-def test_live_windows_equal_audit_with_late_data(spark, scratch):
+def test_watermarked_windows_equal_arrival_windows_with_late_data(spark, scratch):
     batches = _late_rows()
     _write_batches(f"{scratch}/src", batches)
     q = _run_windows(spark, f"{scratch}/src", scratch)
@@ -71,11 +75,11 @@ def test_live_windows_equal_audit_with_late_data(spark, scratch):
     assert live == [(-30, 20.0), (0, 30.0), (30, 50.0), (60, 60.0), (90, 20.0), (120, 30.0)]
     assert dropped == 2
     table = spark.createDataFrame([tuple(r.values()) for b in batches for r in b], MESSAGE_SCHEMA)
-    readings = decode_readings(table)
-    audit = sorted((_secs(r.window_start), r.t_avg) for r in replayed_windows(readings).collect())
-    assert audit == live
-    late = [(r.offset, r.windows_dropped, r.lateness_ms) for r in dropped_readings(readings).collect()]
-    assert late == [(5, 2, 110_000)]
+    for files in (1, None):  # however the stream is cut
+        rows = replay_windows(spark, read_message_stream(spark, f"{scratch}/src", files), f"{scratch}/by-arrival-{files}")
+        assert sorted((_secs(r.window_start), r.t_avg) for r in W.closed_windows(rows).collect()) == live
+    late = W.dropped_readings(decode_readings(table), W.late_cutoffs(rows))
+    assert [(r.offset, r.windows_dropped, r.lateness_ms) for r in late.collect()] == [(5, 2, 110_000)]
 
 
 def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, scratch):
@@ -159,6 +163,39 @@ def test_final_watermark_flushes_closed_windows(spark, scratch):
     _run_windows(spark, f"{scratch}/src", scratch)
     live = sorted((_secs(r.window_start), r.t_avg) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert live == [(-30, 20.0), (0, 20.0)]
-    table = spark.createDataFrame([tuple(r.values()) for b in batches for r in b], MESSAGE_SCHEMA)
-    audit = sorted((_secs(r.window_start), r.t_avg) for r in replayed_windows(decode_readings(table)).collect())
-    assert audit == live
+    rows = replay_windows(spark, read_message_stream(spark, f"{scratch}/src"), f"{scratch}/by-arrival")
+    assert sorted((_secs(r.window_start), r.t_avg) for r in W.closed_windows(rows).collect()) == live
+
+
+def test_running_job_takes_up_new_rule_sheets(spark, scratch):
+    def sheet(valid_from, *rules):
+        rows = [(i, None, None, None, float(top), code, "above") for i, top, code in rules]
+        W.publish_rule_sheet(spark.createDataFrame(rows, RULE_SCHEMA), F.lit(at(valid_from)), f"{scratch}/sheets")
+
+    def run():
+        query = R.start_dated_window_alerts(spark, read_message_stream(spark, f"{scratch}/src", 1), f"{scratch}/sheets",
+                                            TableSink(f"{scratch}/out"), checkpoint=f"{scratch}/chk",
+                                            trigger=S.AVAILABLE_NOW)
+        query.awaitTermination()
+        assert query.exception() is None
+        return sorted((_secs(r.window_end), r.code) for r in spark.read.parquet(f"{scratch}/out").collect())
+
+    # One reading every 30 s, each a degree warmer than the last.
+    batches = [[_msg(i, i, 30 * i + 5, 20 + i)] for i in range(24)]
+    sheet(-1000, (1, 21, "warm"))
+    _write_batches(f"{scratch}/src", batches[:12])
+    first = run()
+    assert first and {code for _, code in first} == {"warm"}
+    assert run() == first  # nothing new, nothing repeated
+    sheet(420, (1, 35, "hot"), (2, 30, "warm"), (2, 30, "warm"))  # a repeated rule alerts twice
+    sheet(600)  # no rules
+    _write_batches(f"{scratch}/src", batches[12:], first=12)
+    means = {30 * i + 60: 20 + i + 0.5 for i in range(22)} | {30: 20.0}
+    want = []
+    for end, mean in means.items():
+        rules = [] if end >= 600 else [(35, "hot"), (30, "warm"), (30, "warm")] if end >= 420 else [(21, "warm")]
+        want += [(end, code) for top, code in rules if mean > top]
+    closed = 30 * 23 + 5 - 10  # the watermark after the last reading
+    got = run()
+    assert got == sorted(w for w in want if w[0] <= closed)
+    assert len(got) > len(first) and (420, "hot") not in got and (420, "warm") in got

@@ -33,6 +33,11 @@ def _batch(args, spark) -> None:
         monitor_jobs.run_alert_archive(spark, args.tables, args.out, args.prefix)
     elif args.job == "publish-readings":
         monitor_jobs.run_publish_readings(spark, args.tables, sink, args.prefix, args.target_prefix)
+    elif args.job == "publish-rules":
+        from pyspark.sql import functions as F
+        from thermowatch.sources.rules import read_rule_sheet, rules_scan
+        from thermowatch.streaming.arrival_windows import publish_rule_sheet
+        publish_rule_sheet(rules_scan(read_rule_sheet(spark, args.rules)), F.lit(args.valid_from), args.sheets)
     elif args.job == "snapshot":
         snapshot, status = monitor_jobs.monitor_views(spark, args.tables, args.prefix, args.n)
         snapshot.write.mode("overwrite").parquet(f"{args.out}/snapshot")
@@ -66,6 +71,9 @@ def _live(args, spark) -> None:
     elif args.job == "live-window-alerts":
         qs = [runner.start_window_alerts(spark, _stream_source(args, spark, [topics["raw"]]), args.rules,
                                          _sink(args), args.prefix, args.checkpoint, args.trigger)]
+    elif args.job == "live-dated-window-alerts":
+        qs = [runner.start_dated_window_alerts(spark, _stream_source(args, spark, [topics["raw"]]), args.sheets,
+                                               _sink(args), args.prefix, args.checkpoint, args.trigger)]
     elif args.job == "live-reading-alerts":
         qs = [runner.start_reading_alerts(spark, _stream_source(args, spark, [topics["raw"]]), args.rules,
                                           _sink(args), args.prefix, args.checkpoint, args.trigger)]
@@ -83,8 +91,9 @@ def _live(args, spark) -> None:
 
 
 BATCH = ["window-alerts", "site-window-alerts", "reading-alerts", "decode-readings", "archive",
-         "publish-readings", "snapshot"]
-LIVE = ["live-window-alerts", "live-site-window-alerts", "live-reading-alerts", "live-archive", "live-monitor"]
+         "publish-readings", "publish-rules", "snapshot"]
+LIVE = ["live-window-alerts", "live-dated-window-alerts", "live-site-window-alerts", "live-reading-alerts",
+        "live-archive", "live-monitor"]
 
 
 def parser() -> argparse.ArgumentParser:
@@ -94,6 +103,8 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--tables", help="folder of landed tables (batch jobs)")
     p.add_argument("--out", help="output folder (tables) for the job")
     p.add_argument("--rules", help="rule sheet, CSV with a header row or Parquet (live alert jobs)")
+    p.add_argument("--sheets", help="folder of dated rule sheets (publish-rules, live-dated-window-alerts)")
+    p.add_argument("--valid-from", help="UTC time from which a published rule sheet holds (publish-rules)")
     p.add_argument("--n", type=int, default=15, help="messages per feed in latest-N views")
     p.add_argument("--target-prefix", default="replay", help="site prefix to publish readings under")
     p.add_argument("--bootstrap", help="Kafka bootstrap servers (live jobs)")

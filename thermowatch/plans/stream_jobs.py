@@ -7,11 +7,9 @@ run folder inside the cluster's checkpoint folder, and the sinks are read
 back.  Their checkpoints stay beside them, so a second run with the same
 folder resumes instead of repeating.
 
-Watermarked window jobs depend on how arrival time is cut into micro-batches.
-Here a live stream decodes the readings into a table, and the outcome of a job
-triggered every 30 seconds is worked out from that table by
-``streaming.watermark_audit``, whatever micro-batches the replay itself had.
-The job for live topics is ``streaming.jobs.window_alert_stream``.
+Window jobs use ``streaming.arrival_windows``, so a replay of the landed topic
+closes the same windows as a job that was triggered every 30 seconds.  At the end
+of a replay two empty messages let time pass, as later traffic would.
 """
 
 from __future__ import annotations
@@ -29,11 +27,11 @@ from thermowatch.plans.alert_jobs import reading_rules, window_rules
 from thermowatch.plans.monitor_jobs import run_alert_archive
 from thermowatch.plans.tables import ALERT_MESSAGES, SENSOR_MESSAGES, idle_cores, table_path
 from thermowatch.session import checkpoint_root, ensure_utc
-from thermowatch.sources.messages import read_message_stream
+from thermowatch.sources.messages import MESSAGE_SCHEMA, read_message_stream, readings_topic
 from thermowatch.sources.sinks import TableSink, write_messages
+from thermowatch.streaming import arrival_windows as W
 from thermowatch.streaming import jobs as S
 from thermowatch.streaming.runner import publish_alert_log, start_monitor
-from thermowatch.streaming.watermark_audit import dropped_per_batch, dropped_readings, replayed_windows
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -63,30 +61,60 @@ def _run(query) -> None:
         raise query.exception()
 
 
-# --- watermarked window jobs ---------------------------------------------------
+# --- window jobs ----------------------------------------------------------------
+
+def stored_readings(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
+    """Readings of one site, decoded by a live stream into a table."""
+    base = run_folder(spark, "readings")
+    _run(S.start(decode_readings(_stream(spark, folder, SENSOR_MESSAGES), prefix), TableSink(f"{base}/readings", ()),
+                 f"{base}/chk", trigger=S.AVAILABLE_NOW))
+    return spark.read.parquet(f"{base}/readings")
 
-def stored_readings(spark: SparkSession, folder: str, prefix: str = "campus", base: str | None = None,
-                    stop_early: bool = False) -> DataFrame:
-    """Readings of one site, decoded by a live stream into a table under ``base``.
 
-    With the same ``base`` a later run resumes from its checkpoint and adds
-    only what is new.  ``stop_early`` stops the stream after its first
-    micro-batch.
+def replay_windows(spark: SparkSession, messages: DataFrame, base: str, prefix: str = "campus",
+                   sheets: DataFrame | None = None, stop_early: bool = False) -> DataFrame:
+    """Windows and slots of the running window job over a message stream, read back from its table under ``base``.
+
+    With the same ``base`` a later run resumes from its checkpoint.  ``stop_early``
+    stops the job after its first micro-batch, in the middle of the topic;
+    otherwise the replay runs to its end and two later slots pass, each with an
+    empty message, so that all windows behind the watermark close.
     """
-    base = base or run_folder(spark, "readings")
-    query = S.start(decode_readings(_stream(spark, folder, SENSOR_MESSAGES), prefix), TableSink(f"{base}/readings", ()),
-                    f"{base}/chk", trigger="0 seconds" if stop_early else S.AVAILABLE_NOW)
+    pulse = f"{base}/pulse"
+    beats = spark.createDataFrame([], MESSAGE_SCHEMA)
+    table = TableSink(f"{base}/windows", ())
+
+    def run(trigger: str):
+        rows = W.arrival_window_stream(messages.unionByName(read_message_stream(spark, pulse)), prefix, sheets)
+        return S.start(rows, table, f"{base}/chk", trigger)
+
+    beats.write.mode("append").parquet(pulse)
     if stop_early:
+        query = run("0 seconds")
         while query.isActive and not query.recentProgress:
             query.awaitTermination(1)
         query.stop()
-    _run(query)
-    return spark.read.parquet(f"{base}/readings")
+        _run(query)
+        return spark.read.parquet(table.path)
+    _run(run(S.AVAILABLE_NOW))
+    done = spark.read.parquet(table.path)
+    last = done.where("kind = 'slot'").agg(F.max("number")).first()[0]
+    if last is not None:
+        later = spark.range(1, 3).select(
+            F.lit(readings_topic(prefix)).alias("topic"), F.lit(0).alias("partition"), (-F.col("id")).alias("offset"),
+            F.timestamp_seconds((F.col("id") + last) * 30).alias("timestamp"), F.lit(None).cast("binary").alias("value"))
+        later.coalesce(1).write.mode("append").parquet(pulse)
+        _run(run(S.AVAILABLE_NOW))
+    return spark.read.parquet(table.path)
+
+
+def _replayed(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
+    return replay_windows(spark, _stream(spark, folder, SENSOR_MESSAGES), run_folder(spark, "windows"), prefix)
 
 
 def stream_sliding_append(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
-    """Windows a live 30-second-trigger job emits, once each, with kept-reading means."""
-    return replayed_windows(stored_readings(spark, folder, prefix))
+    """Windows the live job closes, once each, with the means of the readings that came in time."""
+    return W.closed_windows(_replayed(spark, folder, prefix)).drop("rules")
 
 
 def stream_window_alerts(spark: SparkSession, folder: str, prefix: str = "campus",
@@ -97,16 +125,33 @@ def stream_window_alerts(spark: SparkSession, folder: str, prefix: str = "campus
 
 def stream_checkpoint_resume(spark: SparkSession, folder: str, prefix: str = "campus",
                              base: str | None = None) -> DataFrame:
-    """Window alerts of a live job that is stopped after a micro-batch and started again from its checkpoint."""
+    """Window alerts of a live job that is stopped after a micro-batch and started again from its checkpoint.
+
+    The job takes one landed file at a time, so it stops before the rest of the
+    topic; open windows wait in its checkpoint.
+    """
     base = base or run_folder(spark, "resumed")
-    stored_readings(spark, folder, prefix, base, stop_early=True)
-    readings = stored_readings(spark, folder, prefix, base)
-    return A.window_rule_join(replayed_windows(readings), window_rules(spark, folder))
+    ensure_utc(spark)
+    messages = read_message_stream(spark, table_path(folder, SENSOR_MESSAGES), max_files_per_trigger=1)
+    replay_windows(spark, messages, base, prefix, stop_early=True)
+    windows = W.closed_windows(replay_windows(spark, messages, base, prefix))
+    return A.window_rule_join(windows, window_rules(spark, folder))
+
+
+def stream_rule_changes(spark: SparkSession, folder: str, sheets: str, prefix: str = "campus",
+                        base: str | None = None) -> DataFrame:
+    """Live window alerts that follow the dated rule sheets in the folder ``sheets``, published to ``{prefix}_alerts``."""
+    base = base or run_folder(spark, "rule-changes")
+    rows = replay_windows(spark, _stream(spark, folder, SENSOR_MESSAGES), base, prefix, W.read_sheet_stream(spark, sheets))
+    windows = spark.readStream.schema(rows.schema).parquet(f"{base}/windows")
+    alerts = S.window_alert_message_stream(W.sheet_alerts(W.closed_windows(windows)), prefix, with_fields=True)
+    _run(S.start(alerts, TableSink(f"{base}/topic"), f"{base}/topic-chk", S.AVAILABLE_NOW))
+    return spark.read.schema(alerts.schema).parquet(f"{base}/topic").select(*A.WINDOW_ALERT_COLUMNS)
 
 
 def stream_late_data(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
     """Readings the 10-second watermark discards from windows, with their lateness."""
-    return dropped_readings(stored_readings(spark, folder, prefix))
+    return W.dropped_readings(stored_readings(spark, folder, prefix), W.late_cutoffs(_replayed(spark, folder, prefix)))
 
 
 def stream_fanout(spark: SparkSession, folder: str, prefix: str = "campus", base: str | None = None) -> DataFrame:
@@ -201,5 +246,6 @@ def alert_archive(spark: SparkSession, folder: str, prefix: str = "campus") -> D
 
 
 def late_rows_per_batch(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
-    """Readings the watermark drops in each 30-second micro-batch of a live job."""
-    return dropped_per_batch(stored_readings(spark, folder, prefix))
+    """Readings the watermark drops in each 30-second slot of arrival of a live job."""
+    late = stream_late_data(spark, folder, prefix)
+    return late.groupBy(F.window("arrival", "30 seconds").start.alias("batch_start")).agg(F.count("*").alias("rows_dropped"))

@@ -135,14 +135,15 @@ def read_kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame
 def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed message files as a stream: each new Parquet file is new input.
 
-    ``path`` is a folder of message files, or one ``.parquet`` file, in which
+    ``path`` is a folder of message files, or a single file, in which
     case its folder is watched for that file name.  Files are taken in
     modification-time order; ``max_files_per_trigger`` bounds a micro-batch.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet"):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location):
         folder, name = os.path.split(path)
         reader = reader.option("pathGlobFilter", name)
         path = folder

@@ -24,6 +24,7 @@ from thermowatch.session import checkpoint_root, ensure_utc
 from thermowatch.sources.messages import alert_topics, on_topics
 from thermowatch.sources.rules import read_rule_sheet, rules_fallback, rules_scan, rules_scan_lenient
 from thermowatch.sources.sinks import TableSink
+from thermowatch.streaming import arrival_windows as W
 from thermowatch.streaming import jobs as S
 
 
@@ -71,6 +72,20 @@ def start_window_alerts(spark: SparkSession, messages: DataFrame, rules_path: st
                    checkpoint or default_checkpoint(spark, "window-alerts", prefix), trigger)
 
 
+def start_dated_window_alerts(spark: SparkSession, messages: DataFrame, sheets: str, sink, prefix: str = "campus",
+                              checkpoint: str | None = None, trigger: str = "30 seconds") -> StreamingQuery:
+    """Window alerts that follow the dated rule sheets in the folder ``sheets``, also those added while this runs.
+
+    Add sheets with ``arrival_windows.publish_rule_sheet``; a window is checked
+    against the sheet in force at its end.
+    """
+    ensure_utc(spark)
+    rows = W.arrival_window_stream(messages, prefix, W.read_sheet_stream(spark, sheets))
+    alerts = W.sheet_alerts(W.closed_windows(rows))
+    return S.start(S.window_alert_message_stream(alerts, prefix, with_fields=isinstance(sink, TableSink)), sink,
+                   checkpoint or default_checkpoint(spark, "dated-window-alerts", prefix), trigger)
+
+
 def start_site_window_alerts(spark: SparkSession, messages: DataFrame, rules_path: str, sink,
                              checkpoint: str | None = None, trigger: str = "30 seconds") -> StreamingQuery:
     """Window alerts of every site in one query, each to its site's alerts topic."""
