@@ -8,8 +8,14 @@ similarity is exactly 0.75 share a table key with a probability of 99.97 %.
 
 Steps: texts with equal shingle sets are taken together; halves that only one
 text has are dropped, as no key with them can be shared; the remaining keys
-name groups of candidates; the full sets of each group are compared, large
-groups in blocks; components of the links give the result.
+name groups of candidates; the full sets of each group are compared;
+components of the links give the result.
+
+A large group is cut into blocks, and each block is compared within itself and
+with a few leaders of the group.  In a group of copies this links nearly all
+members to one component.  Only members outside the group's largest component
+then meet all others, so that no link between components is lost, and the work
+grows with the size of the group, not with its square.
 """
 
 from __future__ import annotations
@@ -18,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermowatch.llm.batches import add_text_columns, mix
@@ -28,8 +34,10 @@ from thermowatch.llm.tables import saved, small
 
 #: Half keys in each of the two collections, and minhashes in each half key.
 HALVES, MINHASHES = 16, 3
-#: Candidates compared at once; larger groups are split into blocks that meet pairwise.
+#: Candidates compared at once; larger groups are split into blocks.
 BLOCK = 500
+#: Members of a large group, about, that every block of it is compared with.
+LEADERS = 50
 #: Columns of the incidence matrix multiplied at once.
 MATRIX_COLUMNS = 4096
 
@@ -96,7 +104,7 @@ def _group_links(percent: int, rows: pa.Table) -> pa.Table:
 
 
 def candidate_groups(sketches: DataFrame) -> DataFrame:
-    """Rows (part, id): texts that share a table key with another one, at most 2 x BLOCK in a part.
+    """Rows (first, n, id): groups of ``n`` texts that share a table key with another one of the group.
 
     ``sketches`` has ``id`` and ``halves``.  Tables with the same first half
     are compared together, and groups with the same members only once.
@@ -114,11 +122,51 @@ def candidate_groups(sketches: DataFrame) -> DataFrame:
     groups = members.groupBy("first").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y"))
     groups = groups.groupBy("n", "x", "y").agg(F.min("first").alias("first"))
+    return members.join(groups, "first").select("first", "n", "id")
+
+
+def _place(count: Column, seed: int) -> Column:
+    """One of ``count`` places for a text."""
+    return F.pmod(F.xxhash64("id", F.lit(seed)), count)
+
+
+def _every(count: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), count - 1)
+
+
+def blocks_with_leaders(groups: DataFrame) -> DataFrame:
+    """Rows (part, id): each group whole or, if it is large, in blocks that all hold its leaders."""
     blocks = F.ceil(F.col("n") / BLOCK)
-    own = F.pmod(F.xxhash64("id", F.lit(2)), blocks)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-    return members.join(groups, "first").select("first", "id", own.alias("own"), other.alias("other")).select(
-        F.xxhash64("first", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "id")
+    leader = (blocks > 1) & (_place(F.col("n"), 3) < LEADERS)
+    places = F.when(leader, _every(blocks)).otherwise(F.array(_place(blocks, 2)))
+    return groups.select("first", "id", F.explode(places).alias("block")).select(
+        F.xxhash64("first", "block").alias("part"), "id")
+
+
+def blocks_of_others(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Rows (part, id) in which members outside a large group's largest component meet all its members."""
+    large = groups.where(F.col("n") > BLOCK).join(components.withColumnRenamed("node", "id"), "id", "left")
+    large = saved(large.withColumn("component", F.coalesce("component", "id")), "large-groups")
+    sizes = large.groupBy("first", "component").agg(F.count("*").alias("size"))
+    split = sizes.groupBy("first").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"))
+    split = split.select("first", F.col("main.component").alias("main"), (F.col("all") - F.col("main.size")).alias("others"))
+    split = saved(split.where("others > 0"), "split-groups")
+    members = large.join(small(split, split.count()), "first")
+    blocks, rest = F.ceil(F.col("n") / BLOCK), F.ceil(F.col("others") / BLOCK)
+    everyone = members.select("first", "id", _place(blocks, 2).alias("block"), F.explode(_every(rest)).alias("other"))
+    others = members.where("component != main").select(
+        "first", "id", F.explode(_every(blocks)).alias("block"), _place(rest, 4).alias("other"))
+    return everyone.union(others).distinct().select(F.xxhash64("first", "block", "other").alias("part"), "id")
+
+
+def _links(parts: DataFrame, narrow: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links within each part, found on the full shingle sets of its texts."""
+    wanted = saved(parts.select("id").distinct(), "candidates")
+    texts = narrow.join(small(wanted, wanted.count()), "id").dropDuplicates(["id"])
+    shingles = add_text_columns(texts, "text", "shingles binary", lambda: partial(_pack, width)).drop("text")
+    bins = max(1, parts.count() // (2 * BLOCK))
+    return (parts.join(shingles, "id").groupBy(F.pmod(F.xxhash64("part"), F.lit(bins)))
+            .applyInArrow(lambda rows: _group_links(percent, rows), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
@@ -143,13 +191,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("id").alias("id"))
     sets = saved(sets, "sets")
     groups = saved(candidate_groups(sketches.join(sets, ["set_id", "id"]).dropDuplicates(["id"])), "groups")
-    wanted = saved(groups.select("id").distinct(), "candidates")
-    texts = narrow.join(small(wanted, wanted.count()), "id").dropDuplicates(["id"])
-    shingles = add_text_columns(texts, "text", "shingles binary", lambda: partial(_pack, width)).drop("text")
-    bins = max(1, groups.count() // (2 * BLOCK))
-    links = (groups.join(shingles, "id").groupBy(F.pmod(F.xxhash64("part"), F.lit(bins)))
-             .applyInArrow(lambda rows: _group_links(percent, rows), "a long, b long"))
-    components = connected_components(links)
+    components = connected_components(_links(saved(blocks_with_leaders(groups), "parts"), narrow, width, percent))
+    others = saved(blocks_of_others(groups, components), "parts")
+    if not others.isEmpty():
+        components = connected_components(components.toDF("a", "b").union(_links(others, narrow, width, percent)))
     found = sets.join(components.withColumnRenamed("node", "id"), "id", "left").select(
         "set_id", F.coalesce("component", "id").alias("component_id"))
     alone = F.col("n_shingles") == 0
