@@ -37,11 +37,12 @@ def test_sensor_data_quality(spark):
     rows = [("x_building_sensors", 0, 1, 0, b'{"sensor_id": 1, "ts": "2026-03-02T10:00:00.000Z", "temperature": 1, "humidity": 2}'),
             ("x_building_sensors", 0, 2, 1, b'{"sensor_id": 1, "ts": "10:00", "temperature": "hot"}'),
             ("x_building_sensors", 0, 3, 2, b"{oops"),
-            ("x_building_sensors", 0, 4, 3, None)]
+            ("x_building_sensors", 0, 4, 3, None),
+            ("x_building_sensors", 0, 5, 4, b'{"sensor_id": "x", "ts": 5}')]  # an object without a metric
     readings = decode_reading_payloads(_msgs(spark, rows), keep_value=True, keep_topic=True)
     readings = readings.withColumn("prefix", F.lit("x")).withColumn("tombstone", F.col("value").isNull())
     got = {r.sensor_id: tuple(r)[3:] for r in sensor_data_quality(readings).collect()}
-    assert got == {1: (2, 0, 1, 1, 1, 1), None: (2, 1, 1, 0, 0, 0)}
+    assert got == {1: (2, 0, 1, 1, 1, 1), None: (3, 1, 2, 0, 1, 1)}
 
 
 def test_alert_delay(spark):

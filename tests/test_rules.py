@@ -6,7 +6,7 @@ from thermowatch.sources.rules import (SHEET_SCHEMA, read_rule_sheet, rejected_r
                                        rules_scan, rules_scan_lenient)
 
 SHEET = [
-    ("1", "0", "40", "-999", "-999", "101", "It's too dry"),
+    ("1", "0", "40", "-999", "-999", "101", "Humidify the hall"),
     ("2", " 15 ", None, "", "   ", "102", "padded, \"quoted\""),
     ("3", "abc", "80", "-999.0", "-999", "103", "bad bound"),
     (None, None, None, "18", "26", "104", "no id"),
@@ -23,7 +23,7 @@ def sheet(spark, rows=SHEET):
 def test_strict_scan_marks_unusable_bounds_null(spark):
     got = [tuple(r) for r in rules_scan(sheet(spark)).collect()]
     assert got == [
-        (1, 0.0, 40.0, None, None, "101", "It's too dry"),
+        (1, 0.0, 40.0, None, None, "101", "Humidify the hall"),
         (2, 15.0, None, None, None, "102", 'padded, "quoted"'),
         (3, None, 80.0, None, None, "103", "bad bound"),
         (None, None, None, 18.0, 26.0, "104", "no id"),
@@ -36,7 +36,7 @@ def test_strict_scan_marks_unusable_bounds_null(spark):
 def test_lenient_scan_defaults_blanks_and_skips_bad_rows(spark):
     got = [tuple(r) for r in rules_scan_lenient(sheet(spark)).collect()]
     assert got == [
-        (1, 0.0, 40.0, -999.0, -999.0, "101", "It's too dry"),
+        (1, 0.0, 40.0, -999.0, -999.0, "101", "Humidify the hall"),
         (0, -999.0, -999.0, 18.0, 26.0, "104", "no id"),
         (5, -999.0, -999.0, -999.0, -999.0, "", "  "),
         (5, -999.0, -999.0, -999.0, -999.0, "", "  "),
@@ -66,6 +66,6 @@ def test_csv_sheet_by_header_name(spark, scratch):
     path = os.path.join(scratch, "rules.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write("code,id,humidity_min,humidity_max,temperature_min,temperature_max,message\n")
-        f.write('101,1,0,40,-999,-999,"It\'s too dry, really"\n')
+        f.write('101,1,0,40,-999,-999,"Humidify the hall, please"\n')
     got = [tuple(r) for r in rules_scan(read_rule_sheet(spark, path)).collect()]
-    assert got == [(1, 0.0, 40.0, None, None, "101", "It's too dry, really")]
+    assert got == [(1, 0.0, 40.0, None, None, "101", "Humidify the hall, please")]

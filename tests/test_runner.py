@@ -3,11 +3,11 @@
 import json
 import os
 
-
-from builders import reading
+from builders import at, reading
 from test_streaming import ARROW, _late_rows, _write_batches
+from thermowatch.operators.decode import decode_readings, quarantine
 from thermowatch.plans.monitor_jobs import run_decode_readings
-from thermowatch.sources.messages import read_message_stream
+from thermowatch.sources.messages import MESSAGE_SCHEMA, read_message_stream
 from thermowatch.sources.sinks import TableSink
 from thermowatch.streaming import jobs as S
 from thermowatch.streaming import runner as R
@@ -77,6 +77,13 @@ def test_typed_readings_and_quarantine(spark, scratch):
     assert q == [(1, "{oops"), (3, '{"sensor_id": "7"}')]
 
 
+def test_quarantine_keeps_exact_bytes(spark):
+    # Made-up payload that is not valid UTF-8.
+    row = ("campus_building_sensors", 2, 7, at(0), b"{\xff oops")
+    found = quarantine(decode_readings(spark.createDataFrame([row], MESSAGE_SCHEMA), keep_value=True)).first()
+    assert (found.topic, found.partition, found.offset, bytes(found.value)) == (row[0], row[1], row[2], row[4])
+
+
 def test_run_until_stopped_stops_on_event(spark, scratch):
     import threading
     _write_batches(f"{scratch}/src", _late_rows()[:1])

@@ -130,13 +130,15 @@ def fence(df: DataFrame, columns: list[str]) -> DataFrame:
     return fenced.select(*df.columns)
 
 
-def with_json_shapes(df: DataFrame, value: str, shapes: dict[str, dict[str, object]]) -> DataFrame:
+def with_json_shapes(df: DataFrame, value: str, shapes: dict[str, dict[str, object]],
+                     not_object: str | None = None) -> DataFrame:
     """Decode several payload shapes (tag -> fields) from one parse of ``value``.
 
     The payload is parsed once against the union of all shapes' keys; each
     shape then checks only its own keys, so a key that belongs to another shape
     is ignored like any unknown key.  For each shape ``tag`` the result gains
-    ``{tag}_{name}`` typed columns and a ``{tag}_corrupt`` flag.
+    ``{tag}_{name}`` typed columns and a ``{tag}_corrupt`` flag.  ``not_object``
+    names a column that is true for payloads that are no JSON object at all.
 
     The work is staged in separate projections (parse, object test, token
     types, extraction, clean-up) so that every expensive expression runs once
@@ -184,20 +186,22 @@ def with_json_shapes(df: DataFrame, value: str, shapes: dict[str, dict[str, obje
             wrong = wrong | bad[n]
         typed[f"{tag}_corrupt"] = (F.when(raw.isNull(), F.lit(False))
                                    .otherwise(F.col("__not_object") | wrong))
+    if not_object:
+        typed[not_object] = F.col("__not_object")
     helpers = ["__obj", "__not_object"] + [f"__{k}_{n}" for n in names for k in ("t", "v", "ok", "p")]
     return fence(s3.withColumns(typed).drop(*helpers), list(typed))
 
 
 def with_json_fields(df: DataFrame, value: str, fields: dict[str, object],
-                     corrupt: str = "corrupt", out_prefix: str = "") -> DataFrame:
+                     corrupt: str = "corrupt", out_prefix: str = "", not_object: str | None = None) -> DataFrame:
     """Add typed columns for ``fields`` (name -> kind) decoded from ``value``.
 
     The payload is parsed once per row; the per-field type checks run in later
     projections over the parsed struct, so the parse is never repeated.  Adds
     one column per field, named ``out_prefix + name``, plus the boolean
-    ``corrupt`` column.
+    ``corrupt`` column and, if named, ``not_object``.
     """
-    out = with_json_shapes(df, value, {"__s": fields})
+    out = with_json_shapes(df, value, {"__s": fields}, not_object)
     renames = {f"__s_{n}": out_prefix + n for n in fields}
     renames["__s_corrupt"] = corrupt
     return out.withColumnsRenamed(renames)

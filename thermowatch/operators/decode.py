@@ -31,15 +31,18 @@ WINDOW_ALERT_COLUMNS = ["topic", "partition", "offset", "arrival", "window_start
 
 def decode_reading_payloads(messages: DataFrame, keep_value: bool = False,
                             keep_topic: bool = False) -> DataFrame:
-    """Decode reading payloads of any message rows (no topic filter)."""
-    d = with_json_fields(messages, "value", READING_FIELDS, out_prefix="p_")
+    """Decode reading payloads of any message rows (no topic filter).
+
+    ``keep_value`` adds the raw ``value`` and ``not_object``, true if it is no JSON object.
+    """
+    d = with_json_fields(messages, "value", READING_FIELDS, out_prefix="p_", not_object="not_object" if keep_value else None)
     cols = (["topic"] if keep_topic else []) + [
         F.col("partition"), F.col("offset"), F.col("timestamp").alias("arrival"),
         F.col("p_sensor_id").alias("sensor_id"), F.col("p_ts").alias("ts"),
         F.col("p_temperature").alias("temperature"), F.col("p_humidity").alias("humidity"),
         parse_event_time(F.col("p_ts")).alias("event_time"), F.col("corrupt")]
     if keep_value:
-        cols.append(F.col("value"))
+        cols += ["value", "not_object"]
     return fence(d.select(*cols), ["sensor_id", "ts", "temperature", "humidity", "event_time", "corrupt"])
 
 
@@ -50,16 +53,16 @@ def decode_readings(messages: DataFrame, prefix: str = "campus", keep_value: boo
     ``event_time`` is the UTC instant of ``ts``, null when ``ts`` does not
     follow the wire format; ``arrival`` is the broker timestamp.
     """
-    return decode_reading_payloads(on_topics(messages, [readings_topic(prefix)]), keep_value)
+    return decode_reading_payloads(on_topics(messages, [readings_topic(prefix)]), keep_value, keep_topic=keep_value)
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:
-    """Corrupt messages with their raw text, for inspection and replay.
+    """Corrupt messages: their text to inspect, their topic and exact bytes to replay.
 
     ``decoded`` must have been decoded with ``keep_value=True``.
     """
     return (decoded.where(F.col("corrupt"))
-            .select("partition", "offset", "arrival", display_text(F.col("value")).alias("raw_text")))
+            .select("topic", "partition", "offset", "arrival", "value", display_text(F.col("value")).alias("raw_text")))
 
 
 def decode_reading_alert_payloads(messages: DataFrame) -> DataFrame:

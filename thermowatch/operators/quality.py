@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 def sensor_data_quality(readings: DataFrame) -> DataFrame:
     """Per (site, sensor, UTC day of arrival): messages and how many were flawed.
 
-    ``readings`` are decoded readings with ``prefix``.  A message counts as a
+    ``readings`` are decoded readings with ``prefix``, ``tombstone`` and ``not_object``.  A message counts as a
     tombstone when its value is null; ``bad_ts`` counts present ``ts`` text
     that is not a wire timestamp; ``no_temperature`` / ``no_humidity`` count
-    decodable messages without that metric.  Messages without a sensor id
+    messages that are JSON objects without a usable number for it.  Messages without a sensor id
     form the ``sensor_id`` null row of their site and day.
     """
     day = F.to_date(F.col("arrival"))
-    # A corrupt payload of which no field could be read is no JSON object.
-    some = F.coalesce(*[F.col(c).cast("string") for c in ("sensor_id", "ts", "temperature", "humidity")]).isNotNull()
-    readable = ~F.col("tombstone") & (~F.col("corrupt") | some)
+    readable = ~F.col("tombstone") & ~F.col("not_object")
     return (readings.groupBy("prefix", "sensor_id", day.alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count_if(F.col("tombstone")).alias("tombstones"),

@@ -49,16 +49,15 @@ def run_decode_readings(spark: SparkSession, folder: str, readings_path: str, qu
                         prefix: str = "campus") -> None:
     """Write the typed readings table and quarantine corrupt messages with their text.
 
-    Messages are decoded once: the typed table carries the raw text of corrupt
+    Messages are decoded once: the typed table carries the bytes of corrupt
     rows only, and the quarantine is then cut from the written table, whose
     ``corrupt`` filter and column selection reach the Parquet scan.
     """
     decoded = decode_readings(sensor_messages(spark, folder), prefix, keep_value=True)
-    typed = decoded.select(*READING_COLUMNS, F.when(F.col("corrupt"), display_text(F.col("value"))).alias("raw_text"))
+    typed = decoded.select("topic", *READING_COLUMNS, F.when(F.col("corrupt"), F.col("value")).alias("value"))
     typed.write.mode("overwrite").parquet(readings_path)
     written = spark.read.parquet(readings_path)
-    written.where(F.col("corrupt")).select("partition", "offset", "arrival", "raw_text") \
-        .write.mode("overwrite").parquet(quarantine_path)
+    quarantine(written).write.mode("overwrite").parquet(quarantine_path)
 
 
 def monitor_views(spark: SparkSession, folder: str, prefix: str = "campus", n: int = 15):
@@ -165,7 +164,7 @@ def run_alert_archive(spark: SparkSession, folder: str, archive_path: str, prefi
 
 
 def quarantined_readings(spark: SparkSession, folder: str, prefix: str = "campus") -> DataFrame:
-    """Corrupt readings messages with their raw text, for inspection and replay."""
+    """Corrupt readings messages with their topic, bytes and text, for inspection and replay."""
     return quarantine(decode_readings(sensor_messages(spark, folder), prefix, keep_value=True))
 
 
