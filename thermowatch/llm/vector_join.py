@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from thermowatch.llm.components import connected_components, local_roots
 from thermowatch.llm.tables import saved
 
-#: Vectors per pivot, most pivots, and vectors of a cell compared at once.
-CELL, MOST_PIVOTS, BLOCK = 1000, 1024, 1000
+#: Fewest and most pivots, and vectors of a cell compared at once.
+FEWEST_PIVOTS, MOST_PIVOTS, BLOCK = 4, 1024, 1000
 
 
 def unit(packed: pa.Array | list) -> np.ndarray:
@@ -61,6 +61,25 @@ def cells(vectors: np.ndarray, pivots: np.ndarray, cosine: float) -> tuple[np.nd
             np.append(np.ones(len(home), bool), np.zeros(len(row), bool)))
 
 
+def pivot_count(sample: list[bytes], cosine: float, most: int) -> int:
+    """Number of pivots, a power of two, with which the fewest copies of vectors are compared.
+
+    More pivots make smaller cells, but also more borders.  In many dimensions most
+    vectors lie near borders, and a few cells are best.  The second half of the
+    ``sample`` shows how often a vector is copied with pivots from the first half;
+    ``most`` is the number of vectors of the commonest label.
+    """
+    sizes = [len(p) for p in sample]
+    vectors = unit([p for p in sample if len(p) == max(set(sizes), key=sizes.count)]) if sample else np.zeros((0, 1))
+    half = len(vectors) // 2
+    costs, count = {}, FEWEST_PIVOTS
+    while count <= half:
+        copies = len(cells(vectors[half:], vectors[:count], cosine)[0]) / (len(vectors) - half)
+        costs[count] = copies * max(1, copies * most / count / BLOCK)
+        count *= 2
+    return min(costs, key=costs.get, default=FEWEST_PIVOTS)
+
+
 def _assign(pivots: list[bytes], cosine: float, batches):
     centres = {len(p): unit([q for q in pivots if len(q) == len(p)]) for p in pivots}
     for batch in batches:
@@ -105,7 +124,7 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.98, id_col: str = "vec
     ``n_links``, ``component_id`` (smallest id reachable over links) and
     ``kept`` (true for that vector).  Vectors that are null or zero or hold null
     or non-finite components are linked with nothing.  Ids are unique whole
-    numbers.  ``pivots`` defaults to one per 1,000 distinct vectors.
+    numbers.  ``pivots`` defaults to :func:`pivot_count` for 2,048 of the vectors.
     """
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("string").alias("label"),
                              F.col(vector_col).cast("array<double>").alias("vector"))
@@ -115,8 +134,10 @@ def link_vectors(embeddings: DataFrame, cosine: float = 0.98, id_col: str = "vec
     # Copies are compared once; equal digests mean equal vectors.
     groups = saved(usable.groupBy("label", "digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "copies")
     distinct = usable.join(groups, ["label", "digest", "id"]).select("id", "label", "vector", "copies")
-    count = min(MOST_PIVOTS, pivots or 1 + groups.count() // CELL)
-    chosen = [r["vector"] for r in distinct.orderBy(F.xxhash64("id"), "id").limit(count).select("vector").collect()]
+    most = groups.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(2 * MOST_PIVOTS).select("vector").collect()
+    sample = [r["vector"] for r in sample]
+    chosen = sample[:min(MOST_PIVOTS, pivots or pivot_count(sample, cosine, most))]
     placed = saved(distinct.mapInArrow(partial(_assign, chosen, cosine),
                                        "id long, label string, vector binary, copies long, cell long, home boolean"),
                    "cells")
