@@ -1,5 +1,7 @@
 """Alert agreement, incidents, backtests, outages and single-sensor alerts, on small invented readings."""
 
+import random
+
 from builders import at, iso
 from thermowatch.operators import analysis
 from thermowatch.operators.windows import sliding_averages
@@ -78,3 +80,24 @@ def test_mean_equal_to_a_bound_fires_no_rule(spark):
     # As doubles, (20.0 + 20.1 + 20.2) / 3 lies a hair beside 20.1.
     row = averages(spark, [("a", 1, 5, 20.0), ("a", 1, 6, 20.1), ("a", 1, 7, 20.2)]).first()
     assert row.t_avg == 20.1
+
+
+def test_sequences_equal_a_plain_loop(spark):
+    draw = random.Random(8)
+    alerts = [("hot", None), ("hot", "x"), ("dry", None)]
+    rows = sorted({(draw.choice("ab"), *draw.choice(alerts), draw.randrange(0, 20_000, 300)) for _ in range(120)}, key=repr)
+    want = {}
+    for site, *alert, t in rows:
+        followers = {(r[1], r[2]) for r in rows if r[0] == site and t < r[3] <= t + 600}
+        for follower in followers:
+            want[(site, *alert, *follower)] = want.get((site, *alert, *follower), 0) + 1
+    incidents = spark.createDataFrame([(p, c, m, at(t)) for p, c, m, t in rows],
+                                      "prefix string, code string, message string, started timestamp")
+    got = analysis.alert_sequences(incidents).collect()
+    assert len(got) == len(want) > 10
+    for r in got:
+        of_site = [row for row in rows if row[0] == r.prefix]
+        of_first = [row for row in of_site if row[1:3] == (r.first_code, r.first_message)]
+        usual = sum(n for key, n in want.items() if (key[0], *key[3:]) == (r.prefix, r.next_code, r.next_message))
+        assert (r.incidents, r.followed) == (len(of_first), want[tuple(r)[:5]])
+        assert (r.share, r.usual) == (r.followed / r.incidents, usual / len(of_site))

@@ -127,6 +127,11 @@ def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.alert_incidents(site_window_alerts(spark, folder))
 
 
+def alert_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which alert tends to follow which within 10 minutes at a site."""
+    return analysis.alert_sequences(alert_incidents(spark, folder))
+
+
 def single_sensor_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Window alerts that one sensor alone causes: check the sensor before the building."""
     return analysis.single_sensor_alerts(all_site_readings(spark, folder), window_rules(spark, folder))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.formats import parse_event_time
-from thermowatch.operators import series
+from thermowatch.operators import quantiles, series
 from thermowatch.operators.decode import decode_reading_alert_payloads
 from thermowatch.plans.alert_jobs import all_site_readings
+from thermowatch.plans.stream_jobs import run_folder
 from thermowatch.plans.tables import alert_messages
 from thermowatch.sources.messages import site_prefix
 
@@ -25,6 +26,23 @@ def regular_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.regular_series(all_site_readings(spark, folder))
 
 
+def reading_quantiles(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Median and tails per site and metric for each day with the day before, from summaries kept per day.
+
+    Only days after the latest one in the table of summaries at ``path`` are read, so
+    run this on a growing table when a day has ended.
+    """
+    path = path or run_folder(spark, "day-summaries")
+    readings = all_site_readings(spark, folder)
+    quantiles.create(spark, path)
+    latest = quantiles.read_summaries(spark, path).agg(F.max("day")).first()[0]
+    if latest:
+        readings = readings.where(F.col("arrival") >= F.date_add(F.lit(latest), 1).cast("timestamp"))
+    quantiles.add_days(readings, path)
+    summaries = quantiles.read_summaries(spark, path)
+    return quantiles.range_quantiles(summaries, quantiles.trailing_ranges(summaries))
+
+
 def site_reading_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded reading alerts of every site, with ``prefix`` and ``alerted_at``."""
     topic = F.col("topic")
