@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.formats import parse_event_time
-from thermowatch.operators import quantiles, series
+from thermowatch.operators import levels, quantiles, series, twins
 from thermowatch.operators.decode import decode_reading_alert_payloads
 from thermowatch.plans.alert_jobs import all_site_readings
 from thermowatch.plans.stream_jobs import run_folder
@@ -57,3 +57,16 @@ def alert_context(spark: SparkSession, folder: str) -> DataFrame:
     alerts = site_reading_alerts(spark, folder).select(
         "prefix", "topic", "partition", "offset", "sensor_id", "alerted_at", "metric", "value", "code", "message")
     return series.alert_context(alerts, all_site_readings(spark, folder)).drop("prefix")
+
+
+def sensor_level_shifts(readings: DataFrame) -> DataFrame:
+    """Sensors whose temperature level changed for good, and since when."""
+    return levels.level_shifts(levels.hourly_levels(readings))
+
+
+def sensor_twins(readings: DataFrame, path: str | None = None) -> DataFrame:
+    """Pairs of sensor ids that belong to one device; the points compared are kept in a table at ``path``."""
+    spark = readings.sparkSession
+    path = path or run_folder(spark, "sensor-points")
+    twins.ranked_points(readings).write.parquet(path)
+    return twins.sensor_twins(spark.read.parquet(path))

@@ -31,7 +31,7 @@ from thermowatch.sources.messages import MESSAGE_SCHEMA, read_message_stream, re
 from thermowatch.sources.sinks import TableSink, write_messages
 from thermowatch.streaming import arrival_windows as W
 from thermowatch.streaming import jobs as S
-from thermowatch.streaming.runner import publish_alert_log, start_monitor
+from thermowatch.streaming.runner import publish_alert_log, start_monitor, start_unpublished_alerts
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -182,6 +182,36 @@ def stream_reading_alerts(spark: SparkSession, folder: str, prefix: str = "campu
     return spark.read.parquet(f"{base}/out").select(*A.READING_ALERT_COLUMNS)
 
 
+def unpublished_alerts(spark: SparkSession, folder: str, further_alerts: str | None = None,
+                       base: str | None = None) -> DataFrame:
+    """Breaches of all sites for which no alert message arrived within 5 minutes.
+
+    ``further_alerts`` is a folder with more landed alert messages.  After the replay
+    an empty message lets time pass; breaches whose 5 minutes the readings topics
+    don't cover are left out, as an alert may still come.
+    """
+    base = base or run_folder(spark, "unpublished-alerts")
+    readings, alerts = (_stream(spark, folder, table) for table in (SENSOR_MESSAGES, ALERT_MESSAGES))
+    if further_alerts:
+        alerts = alerts.unionByName(read_message_stream(spark, further_alerts))
+    pulse, out = f"{base}/pulse", TableSink(f"{base}/out", ())
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.mode("append").parquet(pulse)
+    readings = readings.unionByName(read_message_stream(spark, pulse))
+    rules = reading_rules(spark, folder)
+
+    def run() -> None:
+        _run(start_unpublished_alerts(spark, readings, alerts, rules, out, f"{base}/chk", S.AVAILABLE_NOW))
+
+    run()
+    latest = spark.read.parquet(table_path(folder, SENSOR_MESSAGES)).agg(F.max("timestamp").alias("latest"))
+    later = latest.where("latest is not null").select(
+        F.lit(readings_topic("pulse")).alias("topic"), F.lit(0).alias("partition"), F.lit(0).cast("long").alias("offset"),
+        (F.col("latest") + F.expr("interval 1 day")).alias("timestamp"), F.lit(None).cast("binary").alias("value"))
+    later.write.mode("append").parquet(pulse)
+    run()
+    return spark.read.parquet(out.path).join(F.broadcast(latest), F.expr("arrival + interval 5 minutes < latest")).drop("latest")
+
+
 def _site_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _stream(spark, folder, SENSOR_MESSAGES).unionByName(_stream(spark, folder, ALERT_MESSAGES))
 

@@ -32,9 +32,10 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from thermowatch.functions.json_fields import display_text
 from thermowatch.operators import alerts as A
-from thermowatch.operators.decode import decode_reading_payloads, decode_readings
+from thermowatch.operators.decode import decode_reading_alert_payloads, decode_reading_payloads, decode_readings
 from thermowatch.operators.encode import reading_alert_payload, window_alert_payload
 from thermowatch.operators.monitor import FEEDS, classify_feed, format_snapshot
+from thermowatch.operators.unpublished import reading_breaches, unpublished
 from thermowatch.operators.windows import exact_mean
 from thermowatch.sources.messages import READINGS_SUFFIX, site_prefix
 from thermowatch.sources.sinks import KafkaSink, TableSink
@@ -139,6 +140,22 @@ def reading_alert_message_stream(alerts: DataFrame, with_fields: bool = False) -
     return alerts.select("topic", reading_alert_payload().alias("value"))
 
 
+def unpublished_alert_stream(readings: DataFrame, alerts: DataFrame, rules: DataFrame, within: str = "5 minutes",
+                             delay: str = "5 minutes") -> DataFrame:
+    """Breaches of every site that no published alert follows ``within`` their reading's arrival, once each.
+
+    ``readings`` and ``alerts`` are message streams of all sites.  A breach is
+    reported once arrivals have passed the end of its time by ``delay``, which is
+    how far apart the topics' partitions may be read.
+    """
+    topic = F.col("topic")
+    decoded = decode_reading_payloads(readings.where(topic.endswith(READINGS_SUFFIX)), keep_topic=True).withColumn(
+        "prefix", site_prefix(topic)).withWatermark("arrival", delay)
+    published = decode_reading_alert_payloads(alerts.where(
+        topic.endswith("_temperature_alerts") | topic.endswith("_humidity_alerts"))).withWatermark("arrival", delay)
+    return unpublished(reading_breaches(decoded, rules), published, within)
+
+
 # --- monitoring -------------------------------------------------------------
 
 def feed_count_stream(messages: DataFrame, prefix: str = "campus") -> DataFrame:

@@ -27,6 +27,8 @@ from thermowatch.sources.sinks import TableSink
 from thermowatch.streaming import arrival_windows as W
 from thermowatch.streaming import jobs as S
 
+WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+
 
 def default_checkpoint(spark: SparkSession, job: str, prefix: str) -> str:
     return f"{checkpoint_root(spark)}/{job}-{prefix}"
@@ -141,6 +143,24 @@ def start_reading_alerts(spark: SparkSession, messages: DataFrame, rules_path: s
                    checkpoint or default_checkpoint(spark, "reading-alerts", prefix), trigger)
 
 
+def start_unpublished_alerts(spark: SparkSession, readings: DataFrame, alerts: DataFrame, rules: DataFrame, sink,
+                             checkpoint: str | None = None, trigger: str = "30 seconds", **times) -> StreamingQuery:
+    """Watch the alerting of all sites: breaches for which no alert message arrives in time.
+
+    The busier of the two streams sets the time, so breaches are also reported when
+    no alert arrives at all.  Both streams must therefore be read up to the same
+    time: don't limit the size of micro-batches.
+    """
+    ensure_utc(spark)
+    policy = spark.conf.get(WATERMARK_POLICY)
+    spark.conf.set(WATERMARK_POLICY, "max")  # the query keeps the setting it starts with
+    try:
+        return S.start(S.unpublished_alert_stream(readings, alerts, rules, **times), sink,
+                       checkpoint or default_checkpoint(spark, "unpublished-alerts", "all-sites"), trigger)
+    finally:
+        spark.conf.set(WATERMARK_POLICY, policy)
+
+
 def start_alert_archive(spark: SparkSession, messages: DataFrame, archive: TableSink, prefix: str = "campus",
                         checkpoint: str | None = None, trigger: str = "30 seconds") -> StreamingQuery:
     """Every message of the site's three alert topics, archived by topic, exactly once."""
