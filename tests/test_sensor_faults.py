@@ -1,14 +1,15 @@
-"""Level shifts and twin sensors against plain loops, on small invented readings."""
+"""Level shifts, twin sensors and biases against plain computations, on small invented readings."""
 
 import random
 from decimal import Decimal
 from itertools import combinations
 from statistics import median
 
+import numpy as np
 import pytest
 
 from builders import at
-from thermowatch.operators import levels, twins
+from thermowatch.operators import bias, levels, twins
 
 READING = "prefix string, sensor_id long, arrival timestamp, event_time timestamp, temperature double, humidity double"
 HOUR = 3600
@@ -86,3 +87,41 @@ def test_sensor_twins(spark, seed, sensors, percent):
     got = twins.sensor_twins(twins.ranked_points(table(spark, rows)), percent).collect()
     assert {(r.prefix, r.sensor_a, r.sensor_b): (r.shared, r.similarity) for r in got} == want
     assert len(got) == len(want) and (sensors < 40 or len(want) > 10)
+
+
+def exact_biases(values):
+    """Least-squares biases of (sensor, hour, value) rows, weighted to a sum of 0 in each group of comparable sensors."""
+    sensors, hours = sorted({v[0] for v in values}), sorted({v[1] for v in values})
+    model = np.zeros((len(values), len(sensors) + len(hours)))
+    for i, (sensor, hour, _) in enumerate(values):
+        model[i, sensors.index(sensor)] = model[i, len(sensors) + hours.index(hour)] = 1
+    found = dict(zip(sensors, np.linalg.lstsq(model, np.array([v[2] for v in values]), rcond=None)[0]))
+    group = {s: s for s in sensors}
+    for _ in sensors:
+        for hour in hours:
+            met = {s for s, h, _ in values if h == hour}
+            group |= dict.fromkeys(met, min(group[s] for s in met))
+    for name in set(group.values()):
+        rest = np.mean([found[s] for s, _, _ in values if group[s] == name])
+        found |= {s: found[s] - rest for s in sensors if group[s] == name}
+    return found
+
+
+@pytest.mark.parametrize("n", [60, 1, 0])
+def test_sensor_bias(spark, scratch, n):
+    # Sensors 0 to 7 are linked hour by hour in a chain, 20 and 21 only to each other; 30 is alone.
+    draw = random.Random(n)
+    places = [(s, s + late) for s in range(8) for late in (0, 1)] + [(20, 50), (21, 50), (30, 60), (30, 61)]
+    rows = [("a", *place) for place in places[:n]] + [(draw.choice("ab"), *draw.choice(places)) for _ in range(n)]
+    rows = [(p, s, h * HOUR + draw.randrange(HOUR), None, draw.choice([None, 20.0 + s, 900.5]), 50.0 + h) for p, s, h in rows]
+    rows += [("a", None, 0, None, 1.0, 1.0)]
+    bias.hourly_sums(table(spark, rows)).write.parquet(f"{scratch}/hours")
+    got = bias.sensor_bias(spark.read.parquet(f"{scratch}/hours"), scratch).collect()
+    want = {}
+    for site in "ab":
+        for metric, column in (("temperature", 4), ("humidity", 5)):
+            values = [(r[1], r[2] // HOUR, r[column]) for r in rows if r[0] == site and None not in (r[1], r[column])]
+            if values:
+                want |= {(site, metric, s): (pytest.approx(b, abs=1e-6), sum(v[0] == s for v in values))
+                         for s, b in exact_biases(values).items()}
+    assert {(r.prefix, r.metric, r.sensor_id): (r.bias, r.readings) for r in got} == want and len(got) == len(want)

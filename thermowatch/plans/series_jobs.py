@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.formats import parse_event_time
-from thermowatch.operators import levels, quantiles, series, twins
+from thermowatch.operators import bias, levels, quantiles, series, twins
 from thermowatch.operators.decode import decode_reading_alert_payloads
 from thermowatch.plans.alert_jobs import all_site_readings
 from thermowatch.plans.stream_jobs import run_folder
@@ -70,3 +70,10 @@ def sensor_twins(readings: DataFrame, path: str | None = None) -> DataFrame:
     path = path or run_folder(spark, "sensor-points")
     twins.ranked_points(readings).write.parquet(path)
     return twins.sensor_twins(spark.read.parquet(path))
+
+
+def sensor_bias(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """How far each sensor reads above or below its site at the same hours; steps are kept in the folder ``path``."""
+    path = path or run_folder(spark, "sensor-bias")
+    bias.hourly_sums(all_site_readings(spark, folder)).write.parquet(f"{path}/hours")
+    return bias.sensor_bias(spark.read.parquet(f"{path}/hours"), path)
