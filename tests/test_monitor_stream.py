@@ -5,7 +5,7 @@ import random
 
 import pyarrow.parquet as pq
 
-from builders import at, reading
+from builders import at, messages, reading
 from conftest import data_dir
 from thermowatch.operators import monitor as M
 from thermowatch.plans import stream_jobs
@@ -42,13 +42,13 @@ def test_monitor_equals_batch_views_after_each_restart(spark, scratch):
 def test_stopped_job_resumes_from_its_checkpoint(spark, scratch):
     folder = data_dir("sf0.001")
     rules = pq.read_table(f"{folder}/alert_rules.parquet")
-    messages = pq.read_table(f"{folder}/sensor_messages.parquet")
+    landed = pq.read_table(f"{folder}/sensor_messages.parquet")
     os.makedirs(f"{scratch}/in/sensor_messages.parquet")
     pq.write_table(rules, f"{scratch}/in/alert_rules.parquet")
-    step = len(messages) // 4 + 1
+    step = len(landed) // 4 + 1
     for i in range(4):  # the topic landed in four files, in order of arrival
         path = f"{scratch}/in/sensor_messages.parquet/part-{i}.parquet"
-        pq.write_table(messages.slice(i * step, step), path)
+        pq.write_table(landed.slice(i * step, step), path)
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
     topic = read_message_stream(spark, f"{scratch}/in/sensor_messages.parquet", 1)
     early = W.closed_windows(stream_jobs.replay_windows(spark, topic, f"{scratch}/run", stop_early=True)).count()
@@ -57,6 +57,17 @@ def test_stopped_job_resumes_from_its_checkpoint(spark, scratch):
     assert 0 < early < spark.read.parquet(f"{scratch}/run/windows").where("kind = 'window'").count()
 
 
+def test_resumed_job_takes_the_waiting_files_at_once(spark, scratch):
+    rules = pq.read_table(f"{data_dir('sf0.001')}/alert_rules.parquet")
+    os.makedirs(f"{scratch}/in")
+    pq.write_table(rules, f"{scratch}/in/alert_rules.parquet")
+    for i in range(16):
+        minute = messages(spark, [("campus_building_sensors", 0, i, 60 * i, reading(1, 60 * i, 99.0, 50.0))])
+        minute.coalesce(1).write.mode("append").parquet(f"{scratch}/in/sensor_messages.parquet")
+    stream_jobs.stream_checkpoint_resume(spark, f"{scratch}/in", base=f"{scratch}/run")
+    assert max(int(name) for name in os.listdir(f"{scratch}/run/chk/offsets") if name.isdigit()) < 14
+
+
 def test_late_cutoffs_over_several_days(spark, scratch):
     draw = random.Random(5)
     times = [(draw.randrange(0, 5 * 86_400, 3600 * 7), draw.randrange(0, 5 * 86_400)) for _ in range(40)]
