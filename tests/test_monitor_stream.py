@@ -68,6 +68,17 @@ def test_resumed_job_takes_the_waiting_files_at_once(spark, scratch):
     assert max(int(name) for name in os.listdir(f"{scratch}/run/chk/offsets") if name.isdigit()) < 14
 
 
+def test_slots_are_added_up_across_tasks(spark):
+    sent = [("campus_building_sensors", 0, i, i % 60, reading(i, i % 90, 20.5, None)) for i in range(360)]
+    found = W.slot_sums(messages(spark, sent).repartition(6), "campus", 30, 30).collect()
+    want = {}
+    for i in range(360):
+        want[i % 60 // 30, i % 90 // 30] = want.get((i % 60 // 30, i % 90 // 30), 0) + 1
+    first = int(at(0).timestamp()) // 30
+    assert len(found) == len(want)
+    assert {(r.slot - first, r.pane - first): r.t_n for r in found} == want
+
+
 def test_late_cutoffs_over_several_days(spark, scratch):
     draw = random.Random(5)
     times = [(draw.randrange(0, 5 * 86_400, 3600 * 7), draw.randrange(0, 5 * 86_400)) for _ in range(40)]
