@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from builders import at
 from thermowatch.operators.windows import sliding_averages
 
 UTC = dt.timezone.utc
@@ -119,3 +120,14 @@ def test_results_ignore_partitioning(spark):
     a = sorted(tuple(r) for r in sliding_averages(_df(spark, rows).repartition(1)).collect())
     b = sorted(tuple(r) for r in sliding_averages(_df(spark, rows).repartition(7)).collect())
     assert a == b
+
+
+def test_windows_of_many_keys_dealt_by_key_and_time(spark):
+    draw = random.Random(8)
+    rows = [(draw.choice([1, 1, 1, 2, 3]), at(draw.choice([draw.randrange(9000), 3599, 3600, 3570])),
+             draw.choice([None, 20.1, 30.7]), 50.0) for _ in range(500)]
+    df = _df(spark, rows)
+    for length in ("60 seconds", "2 hours"):
+        plain, dealt = (sliding_averages(df, length, keys=("sensor_id",), parts=parts) for parts in (None, 24))
+        assert sorted(map(str, plain.collect())) == sorted(map(str, dealt.collect()))
+    assert dealt.rdd.getNumPartitions() == 24
