@@ -90,6 +90,13 @@ def test_regular_series(spark, seed, n):
         assert [r.temperature, r.humidity] == want[r.prefix, r.sensor_id, seconds(r.mark)]
 
 
+def test_number_of_partitions_follows_the_caller(spark):
+    rows = table(spark, drawn(9))
+    assert series.following_values(rows, 1800 * series.SECOND, 24).rdd.getNumPartitions() == 24
+    plain, dealt = (series.time_weighted_averages(rows, parts=parts).collect() for parts in (None, 24))
+    assert {(r.prefix, r.window_start): pytest.approx(r.t_avg) for r in plain} == {(r.prefix, r.window_start): r.t_avg for r in dealt}
+
+
 @pytest.mark.parametrize("seed,n", [(6, 200), (7, 0)])
 def test_alert_context(spark, seed, n):
     rows, draw = drawn(seed, n, 3 * 86_400), random.Random(seed)

@@ -22,32 +22,38 @@ def _floor(us: Column, step: int) -> Column:
     return ((us - F.pmod(us, F.lit(step))) / step).cast("long")
 
 
-def following_values(readings: DataFrame, reach_us: int) -> DataFrame:
+def following_values(readings: DataFrame, reach_us: int, parts: int | None = None, unmeasured: bool = False) -> DataFrame:
     """Values of each sensor and metric in time order, each with the next one if it comes within ``reach_us``.
 
-    Columns: ``prefix, sensor_id, metric, at, value, next_at, next_value``, times in
+    Columns: ``prefix, sensor_id, metric, at, value, next_at, next_value, leads``, times in
     microseconds.  Different numbers at one time count as their mean, equal ones once.
+    ``leads`` marks the first value of each chunk.  With ``unmeasured``, readings without
+    any value stay, with null as metric.
 
     A chunk also gets the readings of the first ``reach_us`` after its end, so that
-    its last values find their next; one shuffle serves all steps.
+    its last values find their next; one shuffle, to ``parts`` partitions, serves all steps.
     """
     chunk_us, at = 4 * reach_us, F.col("at")
+    measured = F.coalesce(*(m for m, _ in METRICS)).isNotNull()
+    pairs = F.array(*(F.struct(F.when(measured, F.lit(m)).alias("metric"), F.col(m).alias("value")) for m, _ in METRICS))
     values = readings.where("sensor_id is not null and event_time is not null").select(
-        "prefix", "sensor_id", F.unix_micros("event_time").alias("at"),
-        F.explode(F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m, _ in METRICS))).alias("v"))
+        "prefix", "sensor_id", F.unix_micros("event_time").alias("at"), F.explode(pairs).alias("v"))
     chunk = _floor(at, chunk_us)
     chunks = F.when(F.pmod(at, F.lit(chunk_us)) <= reach_us, F.array(chunk, chunk - 1)).otherwise(F.array(chunk))
     key = ["prefix", "sensor_id", "metric", "chunk"]
-    values = values.select("prefix", "sensor_id", "at", "v.*", F.explode(chunks).alias("chunk")).where("value is not null")
-    points = values.repartition(*key).distinct().groupBy(*key, "at").agg(F.avg("value").alias("value"))
+    values = values.select("prefix", "sensor_id", "at", "v.*", F.explode(chunks).alias("chunk")).where(
+        "value is not null or metric is null" if unmeasured else "value is not null")
+    dealt = values.repartition(parts, *key) if parts else values.repartition(*key)
+    points = dealt.distinct().groupBy(*key, "at").agg(F.avg("value").alias("value"))
     order = Window.partitionBy(*key).orderBy("at")
     near = F.lead("at").over(order) - at <= reach_us
     return points.withColumns({"next_at": F.when(near, F.lead("at").over(order)),
-                               "next_value": F.when(near, F.lead("value").over(order))}).where(
-        chunk == F.col("chunk")).drop("chunk")
+                               "next_value": F.when(near, F.lead("value").over(order)),
+                               "leads": F.lag("at").over(order).isNull()}).where(chunk == F.col("chunk")).drop("chunk")
 
 
-def time_weighted_averages(readings: DataFrame, hold="30 minutes", length="60 seconds", slide="30 seconds") -> DataFrame:
+def time_weighted_averages(readings: DataFrame, hold="30 minutes", length="60 seconds", slide="30 seconds",
+                           parts: int | None = None) -> DataFrame:
     """Means per site and sliding window in which each value counts by how long it holds.
 
     A value holds until its sensor's next one, at most for ``hold``.  ``readings``
@@ -61,7 +67,7 @@ def time_weighted_averages(readings: DataFrame, hold="30 minutes", length="60 se
     if length_us % slide_us:
         raise ValueError("window length must be a multiple of the slide")
     until = F.coalesce("next_at", F.col("at") + hold_us)
-    held = following_values(readings, hold_us).withColumn("until", until)
+    held = following_values(readings, hold_us, parts).withColumn("until", until)
     panes = held.withColumn("pane", F.explode(F.sequence(_floor(F.col("at"), slide_us), _floor(F.col("until") - 1, slide_us))))
     begin = F.col("pane") * slide_us
     weight = F.least("until", begin + slide_us) - F.greatest("at", begin)

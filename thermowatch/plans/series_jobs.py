@@ -10,7 +10,7 @@ from thermowatch.operators import bias, levels, quantiles, series, twins
 from thermowatch.operators.decode import decode_reading_alert_payloads
 from thermowatch.plans.alert_jobs import all_site_readings
 from thermowatch.plans.stream_jobs import run_folder
-from thermowatch.plans.tables import alert_messages
+from thermowatch.plans.tables import alert_messages, sensor_parts
 from thermowatch.sources.messages import site_prefix
 
 ALERT_SUFFIXES = ("_temperature_alerts", "_humidity_alerts")
@@ -18,7 +18,7 @@ ALERT_SUFFIXES = ("_temperature_alerts", "_humidity_alerts")
 
 def time_weighted_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Sliding means of every site in which sensors count by time, not by number of readings."""
-    return series.time_weighted_averages(all_site_readings(spark, folder))
+    return series.time_weighted_averages(all_site_readings(spark, folder), parts=sensor_parts(spark, folder))
 
 
 def regular_series(spark: SparkSession, folder: str) -> DataFrame:
