@@ -97,6 +97,19 @@ def test_number_of_partitions_follows_the_caller(spark):
     assert {(r.prefix, r.window_start): pytest.approx(r.t_avg) for r in plain} == {(r.prefix, r.window_start): r.t_avg for r in dealt}
 
 
+def test_regular_series_reads_its_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = table(spark, drawn(10, 100))
+    assert series.regular_series(rows.mapInArrow(counted, rows.schema), parts=4).count() % 288 == 0
+    assert seen.value == 120
+
+
 @pytest.mark.parametrize("seed,n", [(6, 200), (7, 0)])
 def test_alert_context(spark, seed, n):
     rows, draw = drawn(seed, n, 3 * 86_400), random.Random(seed)

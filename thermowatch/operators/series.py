@@ -84,33 +84,36 @@ def time_weighted_averages(readings: DataFrame, hold="30 minutes", length="60 se
                           F.timestamp_micros(start + length_us).alias("window_end"), "t_avg", "h_avg")
 
 
-def regular_series(readings: DataFrame, step="5 minutes", gap="30 minutes") -> DataFrame:
+def regular_series(readings: DataFrame, step="5 minutes", gap="30 minutes", parts: int | None = None) -> DataFrame:
     """One value per sensor and ``step`` for every UTC day with a reading, on straight lines between readings.
 
     Marks between values more than ``gap`` apart stay null.  Returns ``prefix``,
     ``sensor_id``, ``mark``, ``temperature``, ``humidity``.  ``step`` divides a day.
 
-    Each value fills the marks up to the next one, wherever the day ends; the marks
-    of all days meet them in one aggregation, without a join.
+    Each value fills the marks up to the next one, wherever the day ends.  Only values
+    that fill a mark, and one of each chunk that lists its day, go on to their sensor's
+    day; its marks are made and filled there, so they are never shuffled.
     """
     step_us, day_us = _seconds(step) * SECOND, 86_400 * SECOND
-    known = following_values(readings, _seconds(gap) * SECOND)
-    first = _floor(F.col("at") + (step_us - 1), step_us)
-    last = _floor(F.coalesce(F.col("next_at") - 1, "at"), step_us)
-    marks = known.withColumn("mark", F.explode(F.when(first <= last, F.sequence(first, last)))).withColumn(
-        "share", (F.col("mark") * step_us - F.col("at")) / (F.col("next_at") - F.col("at")))
-    line = F.when(F.col("share") > 0, F.col("value") * (1 - F.col("share")) + F.col("next_value") * F.col("share"))
-    marks = marks.withColumn("value", F.coalesce(line, "value"))
-    filled = marks.select("prefix", "sensor_id", "mark", F.lit(False).alias("listed"),
-                          *(F.when(F.col("metric") == m, F.col("value")).alias(m) for m, _ in METRICS))
-    days = readings.where("sensor_id is not null").select(
-        "prefix", "sensor_id", _floor(F.unix_micros("event_time"), day_us).alias("day")).where("day is not null").distinct()
-    a_day = day_us // step_us
-    empty = days.select("prefix", "sensor_id", F.explode(F.sequence(F.col("day") * a_day, (F.col("day") + 1) * a_day - 1))
-                        .alias("mark"), F.lit(True).alias("listed"), *(F.lit(None).cast("double").alias(m) for m, _ in METRICS))
-    return filled.union(empty).groupBy("prefix", "sensor_id", "mark").agg(
-        F.bool_or("listed").alias("listed"), *(F.max(m).alias(m) for m, _ in METRICS)).where("listed").select(
-        "prefix", "sensor_id", F.timestamp_micros(F.col("mark") * step_us).alias("mark"), *(m for m, _ in METRICS))
+    a_day, at, mark = day_us // step_us, F.col("at"), F.col("mark")
+    known = following_values(readings, _seconds(gap) * SECOND, parts, unmeasured=True).withColumns({
+        "first": _floor(at + (step_us - 1), step_us), "last": _floor(F.coalesce(F.col("next_at") - 1, "at"), step_us)})
+    own = _floor(at, day_us)
+    key = ["prefix", "sensor_id", "day"]
+    pieces = known.where("first <= last or leads").withColumn("day", F.explode(F.sequence(own, F.greatest(own, _floor(F.col("last"), a_day)))))
+    pieces = pieces.withColumn("listed", F.col("day") == own).drop("leads")
+    pieces = pieces.repartition(parts, *key) if parts else pieces.repartition(*key)
+    begin, end = F.col("day") * a_day, (F.col("day") + 1) * a_day - 1
+    lister = F.col("listed") & (F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("listed"))) == 1)
+    low, high = F.greatest("first", begin), F.least("last", end)
+    marks = pieces.withColumn("lister", lister).withColumn("mark", F.explode(
+        F.when(F.col("lister"), F.sequence(begin, end)).when(low <= high, F.sequence(low, high))))
+    share = (mark * step_us - at) / (F.col("next_at") - at)
+    line = F.when(share > 0, F.col("value") * (1 - share) + F.col("next_value") * share)
+    value = F.when(mark.between(F.col("first"), F.col("last")), F.coalesce(line, "value"))
+    return marks.groupBy(*key, "mark").agg(
+        F.bool_or("lister").alias("listed"), *(F.max(F.when(F.col("metric") == m, value)).alias(m) for m, _ in METRICS)).where(
+        "listed").select("prefix", "sensor_id", F.timestamp_micros(mark * step_us).alias("mark"), *(m for m, _ in METRICS))
 
 
 def alert_context(alerts: DataFrame, readings: DataFrame) -> DataFrame:

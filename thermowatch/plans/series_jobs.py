@@ -23,7 +23,7 @@ def time_weighted_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def regular_series(spark: SparkSession, folder: str) -> DataFrame:
     """Every sensor's temperature and humidity at 5-minute marks, short gaps filled."""
-    return series.regular_series(all_site_readings(spark, folder))
+    return series.regular_series(all_site_readings(spark, folder), parts=sensor_parts(spark, folder))
 
 
 def reading_quantiles(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
