@@ -51,3 +51,20 @@ def test_watch_over_restarts(spark, scratch):
         a[:4] == b[:4] and b[2] <= a[4] <= b[2] + 300 for a in alerts))
     got = sorted((r.offset, r.value) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == want and any(offset >= 300 for offset, _ in got)
+
+
+def test_state_keeps_only_the_last_minutes(spark, scratch):
+    """A stuck sensor breaches every ten minutes for four days; one alert in three is missing.  All messages are invented."""
+    rules = spark.createDataFrame([(1, -999.0, -999.0, 10.0, 30.0, "7", None)], RULES)
+    turns = range(600)
+    readings = [("campus_building_sensors", 0, m, at(600 * m), reading(1, 0, 35.5, 50.0)) for m in turns]
+    published = [("campus_temperature_alerts", 0, m, at(600 * m + 20), alert(1, 0, 35.5)) for m in turns if m % 3]
+    for name, rows in (("readings", readings), ("alerts", published)):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/{name}")
+    query = R.start_unpublished_alerts(
+        spark, *(read_message_stream(spark, f"{scratch}/{name}") for name in ("readings", "alerts")), rules,
+        TableSink(f"{scratch}/out", ()), f"{scratch}/chk", S.AVAILABLE_NOW)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert all(sum(s["numRowsTotal"] for s in p["stateOperators"]) < 10 for p in query.recentProgress)
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect()) == [m for m in turns if m % 3 == 0]
