@@ -199,3 +199,18 @@ def test_running_job_takes_up_new_rule_sheets(spark, scratch):
     got = run()
     assert got == sorted(w for w in want if w[0] <= closed)
     assert len(got) > len(first) and (420, "hot") not in got and (420, "warm") in got
+
+
+def test_sums_of_a_task_hold_few_batches_in_memory():
+    cells = {"slot": range(10_000), "pane": range(10_000), "top": range(10_000)}
+    batch = pa.record_batch({**cells, **{s: [1.0 if s.endswith("fs") else 1] * 10_000 for s in W._SUMS}})
+    start, held = pa.total_allocated_bytes(), []
+
+    def batches():
+        for _ in range(60):
+            held.append(pa.total_allocated_bytes() - start)
+            yield batch
+
+    found = pa.Table.from_batches(W._added_up()(batches()))
+    assert found.num_rows == 10_000 and set(found["t_n"].to_pylist()) == {60}
+    assert max(held) < 20 * batch.nbytes
